@@ -173,3 +173,49 @@ def legacy_missed_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     """The old text log of missed downloads as (run_date, url) records."""
     parsed, _ = log_ops.parse_legacy_missed_log(read_table(spark, tables_dir, "missed_log_lines"))
     return log_ops.legacy_missed_summary(parsed)
+
+
+# Archives and inserts --------------------------------------------------------------------------
+
+
+def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member of every served archive, with its bytes."""
+    from tickflow.operators import archives
+    from tickflow.session import ship_package
+
+    ship_package(spark)
+    return archives.expand_archives(archives.served_archives(read_table(spark, tables_dir, "origin_archives")))
+
+
+def archive_member_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readability, members, CSV members, bytes and CSV lines of each served archive."""
+    from tickflow.operators import archives
+    from tickflow.session import ship_package
+
+    ship_package(spark)
+    return archives.archive_member_inventory(read_table(spark, tables_dir, "origin_archives"))
+
+
+def unsafe_member_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive members whose paths would escape the landing prefix."""
+    from tickflow.operators import archives
+    from tickflow.session import ship_package
+
+    ship_package(spark)
+    return archives.unsafe_member_paths(read_table(spark, tables_dir, "origin_archives"))
+
+
+def member_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member paths repeated across archives of one origin."""
+    from tickflow.operators import archives
+    from tickflow.session import ship_package
+
+    ship_package(spark)
+    return archives.member_name_collisions(read_table(spark, tables_dir, "origin_archives"))
+
+
+def insert_batch_plan(spark: SparkSession, tables_dir: str, n: int = 100, batch_size: int = 100_000) -> DataFrame:
+    """The batches a database insert of the ticks would send, after spreading them over n partitions."""
+    from tickflow.sinks.database import insert_batch_plan as plan
+
+    return plan(tick_ops.rebalance(_ticks(spark, tables_dir), n), batch_size)

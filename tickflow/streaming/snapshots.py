@@ -1,0 +1,52 @@
+"""Versioned snapshots for results a stream keeps current.
+
+Each micro-batch writes the whole current result under ``<path>/batch_id=<n>``; readers take the
+newest complete snapshot.  Writing a batch again (after a restart) rewrites the same folder, so the
+result is idempotent per batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def snapshot_writer(path: str, keep: int = 2):
+    """A ``foreachBatch`` function writing each batch's result as a new snapshot.
+
+    Snapshots older than the ``keep`` newest ones written by this same writer are removed.
+    """
+    written: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{path.rstrip('/')}/batch_id={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(target)
+        written.append(target)
+        spark = batch.sparkSession
+        while len(written) > keep:
+            old = written.pop(0)
+            fs, hpath, _ = _fs(spark, old)
+            fs.delete(hpath, True)
+
+    return write
+
+
+def latest_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The newest complete snapshot under ``path`` (empty with ``schema`` when there is none)."""
+    fs, hpath, jvm = _fs(spark, path)
+    newest = None
+    if fs.exists(hpath):
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                newest = max(newest or name, name)
+    if newest is None:
+        if schema is None:
+            raise FileNotFoundError(f"no snapshot under {path}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{path.rstrip('/')}/{newest}")
