@@ -37,9 +37,10 @@ def scan_read_options(date_format: str = DEFAULT_DATE_FORMAT) -> dict[str, str]:
     """Reader options of the tick scan: header skipped, bad fields to NULL, an explicit date format.
 
     An explicit ``dateFormat`` also turns off Spark's lenient fallback date parser, so only real
-    dates in that format are accepted.
+    dates in that format are accepted.  Quotes inside quoted fields are doubled (standard CSV),
+    the form every writer of this package produces.
     """
-    return {"header": "true", "mode": "PERMISSIVE", "dateFormat": date_format}
+    return {"header": "true", "mode": "PERMISSIVE", "dateFormat": date_format, "escape": '"'}
 
 
 def encode_csv_line(*cols: Column | str) -> Column:
@@ -69,7 +70,7 @@ def parse_typed_fields(fields: dict[str, Column], date_format: str = DEFAULT_DAT
 
 def split_csv_record(line: Column | str, date_format: str = DEFAULT_DATE_FORMAT) -> Column:
     """A struct of the ten tick fields as strings, split from one CSV line by the scan's rules."""
-    options = {"mode": "PERMISSIVE", "dateFormat": date_format}
+    options = {"mode": "PERMISSIVE", "dateFormat": date_format, "escape": '"'}
     return F.from_csv(_col(line), ", ".join(f"{c} STRING" for c in TICK_COLUMNS), options)
 
 
