@@ -1,7 +1,8 @@
 """Reports over the acquisition log: one record per stage (fetch, extract, land) of a work item.
 
 A work item is a (trade_date, file_type) pair.  Records logged twice share their ``attempt_id`` and
-count once.  File types are a small configuration table; the active ones are joined by broadcast
+count once: the reports aggregate with duplicate-insensitive functions (max, distinct counts), so
+copies need no separate deduplication shuffle.  File types are a small configuration table; the active ones are joined by broadcast
 after their count has been checked.
 """
 
@@ -58,20 +59,19 @@ def day_status(attempts: DataFrame, file_types: DataFrame) -> DataFrame:
     a type with no record counts as failed and inactive types are ignored.
     """
     active, n_active = active_types_table(file_types)
-    recs = unique_attempts(attempts).where(F.col("trade_date").isNotNull())
-    landed = (
-        recs.where((F.col("stage") == "land") & (F.col("ok") == F.lit(True)))
-        .join(active, "file_type", "left_semi")
-        .select("run_id", "trade_date", "file_type")
-        .distinct()
-        .groupBy("run_id", "trade_date")
-        .agg(F.count(F.lit(1)).alias("n_landed"))
+    recs = attempts.where(F.col("trade_date").isNotNull()).join(
+        active.withColumn("_active", F.lit(True)), "file_type", "left"
+    )
+    landed_type = F.when(
+        (F.col("stage") == "land") & (F.col("ok") == F.lit(True)) & F.col("_active").isNotNull(),
+        F.col("file_type"),
     )
     per_day = recs.groupBy("run_id", "trade_date").agg(
         F.max("run_date").alias("run_date"),
         F.countDistinct("file_type").cast("int").alias("n_types_attempted"),
+        F.countDistinct(landed_type).alias("n_landed"),
     )
-    return per_day.join(landed, ["run_id", "trade_date"], "left").select(
+    return per_day.select(
         "run_id",
         "run_date",
         "trade_date",
@@ -86,23 +86,22 @@ def landed_days(attempts: DataFrame, file_types: DataFrame) -> DataFrame:
     A later failure never undoes an earlier landing; this is the set a restarted catch-up skips.
     """
     active, n_active = active_types_table(file_types)
-    recs = unique_attempts(attempts).where(F.col("trade_date").isNotNull())
-    landed = (
-        recs.where((F.col("stage") == "land") & (F.col("ok") == F.lit(True)))
-        .join(active, "file_type", "left_semi")
-        .groupBy("trade_date")
-        .agg(F.countDistinct("file_type").cast("int").alias("n_types_landed"))
+    recs = attempts.where(F.col("trade_date").isNotNull()).join(
+        active.withColumn("_active", F.lit(True)), "file_type", "left"
     )
-    days = recs.select("trade_date").distinct()
-    n = F.coalesce(F.col("n_types_landed"), F.lit(0))
-    return days.join(landed, "trade_date", "left").select(
-        "trade_date", n.alias("n_types_landed"), (n == F.lit(n_active)).alias("complete")
+    landed_type = F.when(
+        (F.col("stage") == "land") & (F.col("ok") == F.lit(True)) & F.col("_active").isNotNull(),
+        F.col("file_type"),
+    )
+    n = F.countDistinct(landed_type).cast("int")
+    return recs.groupBy("trade_date").agg(n.alias("n_types_landed")).select(
+        "trade_date", "n_types_landed", (F.col("n_types_landed") == F.lit(n_active)).alias("complete")
     )
 
 
 def fetch_failure_summary(attempts: DataFrame) -> DataFrame:
     """Per run: work items attempted, failed at fetch, extract and land, and landed."""
-    recs = unique_attempts(attempts)
+    recs = attempts
     item = F.struct("trade_date", "file_type")
     dated = F.col("trade_date").isNotNull()
 
@@ -127,11 +126,7 @@ def retry_missed_items(attempts: DataFrame, file_types: DataFrame) -> DataFrame:
     broken by the larger attempt_id).  The result is the work list of a retry.
     """
     active, _ = active_types_table(file_types)
-    recs = (
-        unique_attempts(attempts)
-        .where(F.col("trade_date").isNotNull())
-        .join(active, "file_type", "left_semi")
-    )
+    recs = attempts.where(F.col("trade_date").isNotNull()).join(active, "file_type", "left_semi")
     failed = F.col("ok") == F.lit(False)
     landed_ok = (F.col("stage") == "land") & (F.col("ok") == F.lit(True))
     latest = F.max(
@@ -140,7 +135,7 @@ def retry_missed_items(attempts: DataFrame, file_types: DataFrame) -> DataFrame:
     return (
         recs.groupBy("trade_date", "file_type")
         .agg(
-            F.count(F.when(failed, 1)).alias("n_failures"),
+            F.countDistinct(F.when(failed, F.col("attempt_id"))).alias("n_failures"),
             F.max(landed_ok.cast("int")).alias("_landed"),
             latest.alias("_latest"),
         )
