@@ -68,3 +68,12 @@ def test_catch_up_plan_monotone(spark):
     assert dt.date(2025, 3, 14) not in counts
     ordered = [counts.get(dt.date(2025, 3, 14) + dt.timedelta(days=i), 0) for i in range(30)]
     assert ordered == sorted(ordered) and ordered[3] == 1
+
+
+def test_retry_manifest(spark):
+    items = spark.createDataFrame(
+        [(dt.date(2025, 3, 14), "A.zip"), (dt.date(2025, 3, 14), "A.zip"), (None, "B.zip")],
+        "trade_date date, file_type string",
+    )
+    rows = planning.retry_manifest(items, "https://o.example.invalid").collect()
+    assert [(r.url, r.archive_name) for r in rows] == [("https://o.example.invalid/5898/A.zip", "A_20250314.zip")]

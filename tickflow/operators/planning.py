@@ -189,3 +189,29 @@ def request_status_counts(windows: DataFrame) -> DataFrame:
     return windows.groupBy("mode", "status").agg(
         F.count(F.lit(1)).alias("n_requests"), F.sum(n_days.cast("long")).alias("n_weekdays")
     )
+
+
+def retry_manifest(
+    retry_items: DataFrame,
+    origin: str = DEFAULT_ORIGIN,
+    anchor: dt.date = ANCHOR_DATE,
+    anchor_id: int = ANCHOR_ID,
+) -> DataFrame:
+    """Download work items for the (trade_date, file_type) pairs of a retry list.
+
+    Feeds ``retry_missed_items`` back to the acquisition job: same columns as
+    :func:`fetch_manifest`, one row per listed pair.
+    """
+    pid = publication_id("trade_date", anchor, anchor_id)
+    return (
+        retry_items.select("trade_date", "file_type")
+        .where(F.col("trade_date").isNotNull() & F.col("file_type").isNotNull())
+        .distinct()
+        .select(
+            "trade_date",
+            "file_type",
+            pid.alias("publication_id"),
+            F.concat(F.lit(origin.rstrip("/") + "/"), pid.cast("string"), F.lit("/"), F.col("file_type")).alias("url"),
+            archive_name(F.col("file_type"), F.col("trade_date")).alias("archive_name"),
+        )
+    )
