@@ -106,7 +106,7 @@ def test_encode_csv_round_trip(spark):
 def test_raw_line_errors_and_headers(spark):
     lines = spark.createDataFrame(
         [("f1", i + 1, line) for i, line in enumerate(DIRTY)]
-        + [("f2", 1, "﻿" + HEADER_LINE.lower()), ("f3", 1, HEADER_LINE + "\r"), ("f4", 1, "Volume," + HEADER_LINE[:-7])],
+        + [("f2", 1, "\ufeff" + HEADER_LINE.lower()), ("f3", 1, HEADER_LINE + "\r"), ("f4", 1, "Volume," + HEADER_LINE[:-7])],
         "source_file string, line_no long, line_text string",
     )
     errors = {r.line_no: r for r in raw_line_errors(lines).collect()}

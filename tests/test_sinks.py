@@ -125,8 +125,8 @@ def test_rejected_batch_fails_the_job(spark, tmp):
 
 def test_table_name_is_validated():
     with pytest.raises(ValueError):
-        database.HttpInsertEndpoint("http://localhost:8123", "ticks; DROP TABLE x")
-    assert database.HttpInsertEndpoint("http://localhost:8123", "db.sgx_tick_data").table == "db.sgx_tick_data"
+        database.HttpInsertEndpoint("http://db.example.invalid:8123", "ticks; DROP TABLE x")
+    assert database.HttpInsertEndpoint("http://db.example.invalid:8123", "db.tick_data").table == "db.tick_data"
 
 
 def test_rebalance_keeps_the_bag(spark):
