@@ -64,15 +64,16 @@ def test_land_members_two_phase(spark, tmp):
     served = archives.served_archives(_archives(spark)).select(
         "archive_id", "trade_date", url_host("url").alias("host"), "content"
     )
-    receipts = land_archive_members(spark, served, f"{tmp}/landing", f"{tmp}/receipts")
+    receipts = land_archive_members(spark, served, f"{tmp}/store", f"{tmp}/receipts")
     rows = {(r.archive_id, r.member_path): r for r in receipts.collect()}
-    target = f"{tmp}/landing/o.example.invalid/TD_1.csv"
+    assert rows[(1, "TD_1.csv")].object_path == "landing/o.example.invalid/TD_1.csv"
+    target = f"{tmp}/store/landing/o.example.invalid/TD_1.csv"
     with open(target, "rb") as f:
         assert f.read() == b"h\nnewer\n"  # the later trade date wins
     assert rows[(1, "TD_1.csv")].collides and rows[(6, "TD_1.csv")].stored
     assert rows[(2, "sub/a.csv")].sha256 == hashlib.sha256(b"h\nx\n").hexdigest()
     assert not rows[(5, "../x.csv")].ok and rows[(5, "ok.csv")].ok
-    leftovers = [n for _, _, files in os.walk(f"{tmp}/landing") for n in files if n.endswith(".tmp")]
+    leftovers = [n for _, _, files in os.walk(f"{tmp}/store") for n in files if n.endswith(".tmp")]
     assert leftovers == []
 
 
@@ -83,11 +84,11 @@ def test_zstd_landing_round_trip(spark, tmp):
         "archive_id", "trade_date", url_host("url").alias("host"), "content"
     )
     receipts = land_archive_members(
-        spark, served, f"{tmp}/landing", f"{tmp}/receipts", compress_csv=True, csv_only=True
+        spark, served, f"{tmp}/store", f"{tmp}/receipts", compress_csv=True, csv_only=True
     ).where("ok AND member_path IS NOT NULL")
     paths = {r.object_path for r in receipts.collect()}
     assert all(p.endswith(".csv.zst") for p in paths)
-    with open(f"{tmp}/landing/o.example.invalid/sub/a.csv.zst", "rb") as f:
+    with open(f"{tmp}/store/landing/o.example.invalid/sub/a.csv.zst", "rb") as f:
         assert zstandard.ZstdDecompressor().stream_reader(io.BytesIO(f.read()), read_across_frames=True).read() == b"h\nx\n"
-    checked = verify_zstd_objects(receipts.where("stored").select("object_path", "n_bytes", "sha256")).collect()
+    checked = verify_zstd_objects(receipts.where("stored").select("object_path", "n_bytes", "sha256"), f"{tmp}/store").collect()
     assert checked and all(r.roundtrip_ok for r in checked)
