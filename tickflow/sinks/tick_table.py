@@ -1,9 +1,11 @@
 """The destination tick table: Parquet partitioned by month, rows sorted within each month.
 
 Layout: ``<path>/trade_month=YYYYMM/part-*.parquet``; rows with a NULL Trade_Date live in the
-NULL partition.  Rows are range-partitioned on (trade_month, Trade_Date, Comm, Contract_Type) and
-sorted within partitions, so each file covers a narrow key range and Parquet min/max statistics
-skip files for date or commodity filters; month filters prune whole folders.
+NULL partition.  Rows are shuffled with a ``REBALANCE`` on (trade_month, Trade_Date): adaptive
+execution sizes the output partitions and splits a hot day over several tasks, without the
+sampling pass a range partitioning needs.  Each file holds whole days sorted by (Trade_Date, Comm,
+Contract_Type), so month filters prune folders and Parquet min/max statistics skip files for day
+and commodity filters.
 """
 
 from __future__ import annotations
@@ -21,12 +23,18 @@ from tickflow.schema import PARTITION_COLUMN, SORT_KEY, TABLE_COLUMNS, TICK_COLU
 TABLE_SCHEMA = T.StructType(TICK_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.IntegerType(), True)])
 
 
+def arrange_for_table(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rebalanced on (trade_month, Trade_Date) and sorted within partitions by the table's key.
+
+    ``df`` must already carry trade_month; extra columns pass through.
+    """
+    hint = [partitions, PARTITION_COLUMN, "Trade_Date"] if partitions else [PARTITION_COLUMN, "Trade_Date"]
+    return df.hint("rebalance", *hint).sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY)
+
+
 def sorted_for_table(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Rows with trade_month, range-partitioned and sorted by the table's key."""
-    out = with_trade_month(df.select(*TICK_COLUMNS))
-    key = [PARTITION_COLUMN, *SORT_KEY]
-    ranged = out.repartitionByRange(partitions, *key) if partitions else out.repartitionByRange(*key)
-    return ranged.sortWithinPartitions(*key)
+    """Rows with trade_month, arranged for the table (see :func:`arrange_for_table`)."""
+    return arrange_for_table(with_trade_month(df.select(*TICK_COLUMNS)), partitions)
 
 
 def write_tick_table(
@@ -86,6 +94,7 @@ __all__ = [
     "month_of",
     "read_tick_table",
     "replace_trade_day",
+    "arrange_for_table",
     "sorted_for_table",
     "trade_month",
     "write_tick_table",

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.functions.parsing import scan_read_options
 from tickflow.operators.acquisition_log import LEDGER_COLUMNS, active_types_table
 from tickflow.operators.ticks import missing_required, with_trade_month
-from tickflow.schema import DEFAULT_DATE_FORMAT, PARTITION_COLUMN, SORT_KEY, TABLE_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
+from tickflow.schema import DEFAULT_DATE_FORMAT, PARTITION_COLUMN, TABLE_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
+from tickflow.sinks.tick_table import arrange_for_table
 from tickflow.streaming.snapshots import latest_snapshot, snapshot_writer
 
 LOAD_BATCH_COLUMN = "load_batch"
@@ -131,11 +132,8 @@ def _load_batch(table_path: str, quarantine_path: str):
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = with_trade_month(flagged.where(F.col("valid")))
-            key = [PARTITION_COLUMN, *SORT_KEY]
             (
-                valid.select(*TABLE_COLUMNS, LOAD_BATCH_COLUMN)
-                .repartitionByRange(*key)
-                .sortWithinPartitions(*key)
+                arrange_for_table(valid.select(*TABLE_COLUMNS, LOAD_BATCH_COLUMN))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(PARTITION_COLUMN, LOAD_BATCH_COLUMN)
