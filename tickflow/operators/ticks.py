@@ -201,3 +201,16 @@ def late_rows_by_file(conformed: DataFrame, files: DataFrame) -> DataFrame:
         F.coalesce("n_null_date", zero).alias("n_null_date"),
         F.datediff(F.to_date("landed_at"), F.col("file_date")).alias("landing_days"),
     )
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows per source file and missing required column: source_file, column, n_rows.
+
+    A row missing several columns counts once under each; the counts show which fields of which
+    objects a feed damaged, to decide what to fetch again.
+    """
+    return (
+        quarantine.select("source_file", F.explode("missing").alias("column"))
+        .groupBy("source_file", "column")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
