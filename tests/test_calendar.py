@@ -3,7 +3,6 @@ import datetime as dt
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tickflow.functions.calendar import (
     is_weekday,

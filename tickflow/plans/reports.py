@@ -7,7 +7,6 @@ operators, with the parameters at their documented defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.operators import acquisition_log as log_ops
 from tickflow.operators import calendar as cal_ops
