@@ -77,3 +77,10 @@ def test_retry_manifest(spark):
     )
     rows = planning.retry_manifest(items, "https://o.example.invalid").collect()
     assert [(r.url, r.archive_name) for r in rows] == [("https://o.example.invalid/5898/A.zip", "A_20250314.zip")]
+
+
+def test_catch_up_plan_skips_done_days(spark):
+    clocks = spark.createDataFrame([(dt.date(2025, 3, 24),)], "as_of date")
+    done = spark.createDataFrame([(dt.date(2025, 3, 17),), (dt.date(2025, 3, 18),)], "trade_date date")
+    days = sorted(r.trade_date.day for r in planning.catch_up_plan(clocks, done_days=done).collect())
+    assert days == [14, 19, 20, 21]

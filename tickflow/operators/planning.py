@@ -105,17 +105,22 @@ def expand_date_ranges(windows: DataFrame) -> DataFrame:
     )
 
 
-def catch_up_plan(clock_dates: DataFrame, anchor: dt.date = ANCHOR_DATE) -> DataFrame:
+def catch_up_plan(
+    clock_dates: DataFrame, anchor: dt.date = ANCHOR_DATE, done_days: DataFrame | None = None
+) -> DataFrame:
     """For each distinct ``as_of`` clock date, every weekday from the anchor to its last weekday.
 
     This is what an automatic catch-up run fetches; an ``as_of`` whose last weekday precedes the
-    anchor plans nothing.  Columns: as_of, trade_date.
+    anchor plans nothing.  With ``done_days`` (column trade_date, e.g. the complete days of
+    ``landed_days``) those days are left out, so a resumed catch-up repeats no finished day.
+    Columns: as_of, trade_date.
     """
     clocks = clock_dates.select("as_of").where(F.col("as_of").isNotNull()).distinct()
     last = previous_weekday("as_of")
-    return clocks.select(
-        "as_of", F.explode(weekdays_between(F.lit(anchor), last)).alias("trade_date")
-    )
+    plan = clocks.select("as_of", F.explode(weekdays_between(F.lit(anchor), last)).alias("trade_date"))
+    if done_days is not None:
+        plan = plan.join(done_days.select("trade_date").distinct(), "trade_date", "left_anti").select("as_of", "trade_date")
+    return plan
 
 
 def active_file_types(file_types: DataFrame, limit: int = MAX_FILE_TYPES) -> list[str]:
