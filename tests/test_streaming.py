@@ -55,3 +55,32 @@ def test_missed_ledger_stream_survives_restart(spark, tmp):
     run()
     ids = sorted(r.attempt_id for r in spark.read.parquet(f"{out}/rows").collect())
     assert ids == [1, 3]
+
+
+def test_daily_volume_counts_late_corrections_once(spark, tmp):
+    schema = (
+        "Comm string, Contract_Type string, Mth_Code string, Year int, Strike float, Trade_Date date, "
+        "Log_Time int, Price float, Msg_Code string, Volume int"
+    )
+    import datetime as dt
+
+    src, out = f"{tmp}/ticks", f"{tmp}/volume"
+    d1, d2 = dt.date(2025, 3, 14), dt.date(2025, 3, 17)
+    spark.createDataFrame(
+        [("KX", "F", "H", 2025, 0.0, d1, 1, 1.0, None, 5), ("KX", "C", "H", 2025, 1.0, d1, 2, 1.0, None, None)], schema
+    ).write.parquet(f"{src}/part=1")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        jobs.stream_daily_volume(stream, f"{out}/result", f"{out}/checkpoint").awaitTermination()
+
+    run()
+    # A later day, then a late correction for the first day, arriving after a restart.
+    spark.createDataFrame(
+        [("KX", "F", "H", 2025, 0.0, d2, 3, 1.0, None, 7), ("KX", "F", "H", 2025, 0.0, d1, 4, 1.0, None, 1),
+         ("NK", "F", "H", 2025, 0.0, d1, 5, 1.0, None, None)], schema
+    ).write.parquet(f"{src}/part=2")
+    run()
+    got = {(r.Trade_Date, r.Comm): (r.n_ticks, r.total_volume, r.n_contract_types)
+           for r in jobs.daily_volume_result(spark, f"{out}/result").collect()}
+    assert got == {(d1, "KX"): (3, 6, 2), (d2, "KX"): (1, 7, 1), (d1, "NK"): (1, None, 1)}

@@ -12,7 +12,7 @@ from tickflow.operators.acquisition_log import LEDGER_COLUMNS, active_types_tabl
 from tickflow.operators.ticks import missing_required, with_trade_month
 from tickflow.schema import DEFAULT_DATE_FORMAT, PARTITION_COLUMN, TABLE_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
 from tickflow.sinks.tick_table import arrange_for_table
-from tickflow.streaming.snapshots import latest_snapshot, snapshot_writer
+from tickflow.streaming.changes import changes_writer, latest_values
 
 LOAD_BATCH_COLUMN = "load_batch"
 
@@ -56,8 +56,8 @@ def stream_daily_volume(
     """Keep per-(day, commodity, contract type) counts and volume current as ticks stream in.
 
     Late corrections simply update their day's group: nothing is dropped as late.  Contract types
-    are a grouping key so that distinct types can be counted from the state; see
-    :func:`daily_volume_result`.
+    are a grouping key so that distinct types can be counted from the state; each micro-batch
+    appends the groups it changed (update mode); see :func:`daily_volume_result`.
     """
     state = (
         ticks.where(F.col("Trade_Date").isNotNull() & F.col("Comm").isNotNull())
@@ -68,13 +68,13 @@ def stream_daily_volume(
             F.count("Volume").alias("n_vol"),
         )
     )
-    writer = state.writeStream.outputMode("complete").foreachBatch(snapshot_writer(result_path))
+    writer = state.writeStream.outputMode("update").foreachBatch(changes_writer(result_path))
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
 def daily_volume_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The current per-day, per-commodity summary: n_ticks, total_volume, n_contract_types."""
-    state = latest_snapshot(spark, result_path, VOLUME_STATE_SCHEMA)
+    state = latest_values(spark, result_path, ["Trade_Date", "Comm", "Contract_Type"], VOLUME_STATE_SCHEMA)
     return state.groupBy("Trade_Date", "Comm").agg(
         F.sum("n").alias("n_ticks"),
         F.when(F.sum("n_vol") > 0, F.sum("vol")).alias("total_volume"),
@@ -103,14 +103,14 @@ def stream_day_status(
             F.max(((F.col("stage") == "land") & (F.col("ok") == F.lit(True))).cast("int")).alias("landed"),
         )
     )
-    writer = state.writeStream.outputMode("complete").foreachBatch(snapshot_writer(result_path))
+    writer = state.writeStream.outputMode("update").foreachBatch(changes_writer(result_path))
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
 def day_status_result(spark: SparkSession, result_path: str, file_types: DataFrame) -> DataFrame:
     """The current per-run, per-day flag: ok when every active file type has landed in that run."""
     active, n_active = active_types_table(file_types)
-    state = latest_snapshot(spark, result_path, DAY_STATE_SCHEMA)
+    state = latest_values(spark, result_path, ["run_id", "trade_date", "file_type"], DAY_STATE_SCHEMA)
     landed = state.where(F.col("landed") == 1).join(active, "file_type", "left_semi").groupBy(
         "run_id", "trade_date"
     ).agg(F.count(F.lit(1)).alias("n_landed"))
