@@ -92,3 +92,16 @@ def test_zstd_landing_round_trip(spark, tmp):
         assert zstandard.ZstdDecompressor().stream_reader(io.BytesIO(f.read()), read_across_frames=True).read() == b"h\nx\n"
     checked = verify_zstd_objects(receipts.where("stored").select("object_path", "n_bytes", "sha256"), f"{tmp}/store").collect()
     assert checked and all(r.roundtrip_ok for r in checked)
+
+
+def test_oversized_member_is_rejected_alone(spark, tmp):
+    from tickflow.functions.paths import url_host
+
+    big = _zip({"big.csv": b"x" * 5000, "small.csv": b"h\n"})
+    df = spark.createDataFrame([(1, "https://o.example.invalid/1/A.zip", dt.date(2025, 3, 14), 200, big, "A.zip")], SCHEMA)
+    served = df.select("archive_id", "trade_date", url_host("url").alias("host"), "content")
+    rows = {r.member_path: r for r in land_archive_members(
+        spark, served, f"{tmp}/store", f"{tmp}/receipts", max_member_bytes=1000).collect()}
+    assert not rows["big.csv"].ok and "too large" in rows["big.csv"].error
+    assert rows["small.csv"].ok
+    assert not os.path.exists(f"{tmp}/store/landing/o.example.invalid/big.csv")
