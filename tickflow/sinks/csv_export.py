@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.parsing import CSV_WRITE_OPTIONS
-from tickflow.operators.ticks import with_trade_month
-from tickflow.schema import HEADER_LINE, PARTITION_COLUMN, SORT_KEY, TICK_COLUMNS
+from tickflow.schema import HEADER_LINE, PARTITION_COLUMN
+from tickflow.sinks.tick_table import sorted_for_table
 
 
 def export_ticks_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as CSV under ``path/trade_month=YYYYMM/``, a header line in every file.
 
     Fields are standard CSV (quotes doubled, spaces kept, NULL as an empty field), each line ended
-    by ``\\n``.
+    by ``\\n``.  Rows are arranged as in the tick table (rebalanced on month and day, sorted), so a
+    large month is written by several tasks into several files of its folder.
     """
     (
-        with_trade_month(df.select(*TICK_COLUMNS))
-        .repartition(PARTITION_COLUMN)
-        .sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY)
+        sorted_for_table(df)
         .write.mode(mode)
         .partitionBy(PARTITION_COLUMN)
         .options(header="true", lineSep="\n", **CSV_WRITE_OPTIONS)
