@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.paths import is_unsafe_member_path, url_host
+from tickflow.session import ship_package
 
 EXPANDED_SCHEMA = "archive_id bigint, member_path string, content binary, n_bytes bigint, ok boolean, error string"
 LISTING_SCHEMA = (
@@ -100,6 +101,7 @@ def expand_archives(archives: DataFrame, content_col: str = "content") -> DataFr
     archive gives one row with NULL member_path and ok true; an unreadable body one row with NULL
     member_path, ok false and the error.
     """
+    ship_package(archives.sparkSession)
     return archives.select("archive_id", content_col).mapInArrow(
         lambda it: _expand(it, content_col), EXPANDED_SCHEMA
     )
@@ -159,6 +161,7 @@ def list_archive_members(
     ``.csv`` members when ``count_csv_lines``), error.  Readable empty archives and unreadable
     bodies give one row with a NULL member_path.
     """
+    ship_package(archives.sparkSession)
     return archives.select("archive_id", content_col).mapInArrow(
         lambda it: _list(it, content_col, count_csv_lines), LISTING_SCHEMA
     )

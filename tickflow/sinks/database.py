@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.parsing import encode_csv_line
 from tickflow.schema import DEFAULT_BATCH_SIZE, TICK_COLUMNS
+from tickflow.session import ship_package
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -94,6 +95,7 @@ def batched_insert(lines: DataFrame, endpoint, batch_size: int = DEFAULT_BATCH_S
     """
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
+    ship_package(lines.sparkSession)
     return lines.select("line").mapInArrow(_sender(endpoint, batch_size), BATCH_STATUS_SCHEMA)
 
 
