@@ -33,6 +33,11 @@ def test_incremental_load_loads_each_file_once(spark, tmp):
     assert table.count() == 4
     assert {r.trade_month for r in table.collect()} == {202503}
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    # The general table reader reads the incrementally loaded table too, pruning by month.
+    from tickflow.sinks.tick_table import read_tick_table
+    import datetime as dt
+
+    assert read_tick_table(spark, f"{out}/table", dt.date(2025, 3, 14), dt.date(2025, 3, 14)).count() == 1
 
 
 def test_missed_ledger_stream_survives_restart(spark, tmp):
