@@ -134,3 +134,25 @@ def test_rebalance_keeps_the_bag(spark):
     out = rebalance(df, 7)
     assert out.rdd.getNumPartitions() == 7
     assert sorted(str(tuple(r)) for r in out.collect()) == sorted(str(tuple(r)) for r in df.collect())
+
+
+def test_hot_day_is_split_over_several_files(spark, tmp):
+    # One day holds a third of the rows; adaptive execution must spread it over several tasks.
+    n = 60_000
+    df = spark.range(n).select(
+        F.lit("KX").alias("Comm"), F.lit("F").alias("Contract_Type"), F.lit("H").alias("Mth_Code"),
+        F.lit(2025).alias("Year"), F.lit(0.0).cast("float").alias("Strike"),
+        F.when(F.col("id") % 3 == 0, F.lit(dt.date(2025, 3, 14)))
+        .otherwise(F.date_add(F.lit(dt.date(2025, 1, 1)), (F.col("id") % 150).cast("int"))).alias("Trade_Date"),
+        F.col("id").cast("int").alias("Log_Time"), F.lit(1.0).cast("float").alias("Price"),
+        F.lit(None).cast("string").alias("Msg_Code"), F.lit(1).alias("Volume"),
+    )
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        tick_table.write_tick_table(df, f"{tmp}/table")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    hot = tick_table.read_tick_table(spark, f"{tmp}/table", dt.date(2025, 3, 14), dt.date(2025, 3, 14))
+    files = hot.select(F.input_file_name().alias("f")).distinct().count()
+    assert hot.count() == n // 3 and files > 1
