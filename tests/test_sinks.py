@@ -66,7 +66,8 @@ def test_replace_trade_day(spark, tmp):
     day = dt.date(2025, 3, 1)
     fresh = spark.createDataFrame([("ZZ", "F", "H", 2025, 0.0, day, 1, 1.0, None, 7)], TICK_SCHEMA)
     for attempt in range(2):
-        tick_table.replace_trade_day(spark, path, fresh, day, f"{tmp}/staging{attempt}")
+        staging = f"{tmp}/staging{attempt}" if attempt else None  # the first run stages in the checkpoint folder
+        tick_table.replace_trade_day(spark, path, fresh, day, staging)
         back = tick_table.read_tick_table(spark, path)
         assert back.where(F.col("Trade_Date") == day).select("Comm").collect() == [("ZZ",)]
         assert back.where(F.col("Trade_Date") != day).count() == df.where(F.col("Trade_Date") != day).count()

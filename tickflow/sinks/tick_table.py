@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tickflow.functions.calendar import trade_month
 from tickflow.operators.ticks import with_trade_month
 from tickflow.schema import PARTITION_COLUMN, SORT_KEY, TABLE_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
+from tickflow.session import remove_tree, scratch_path
 
 TABLE_SCHEMA = T.StructType(TICK_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.IntegerType(), True)])
 
@@ -61,15 +62,19 @@ def read_tick_table(
 
 
 def replace_trade_day(
-    spark: SparkSession, path: str, fresh: DataFrame, day: dt.date, staging_path: str
+    spark: SparkSession, path: str, fresh: DataFrame, day: dt.date, staging_path: str | None = None
 ) -> None:
     """Replace the rows of trade day ``day`` with the ``fresh`` rows dated ``day``.
 
     Only the month partition of ``day`` is rewritten: its other days are copied unchanged into a
     staged partition together with the fresh rows, and the staged month replaces the old one by a
     dynamic partition overwrite, so readers see either the old or the new month, never a half
-    replaced day.  ``staging_path`` must be a new location; it is left for the caller to remove.
+    replaced day.  ``staging_path`` must be a new location; by default a new folder under the
+    session's ``spark.checkpoint.dir`` is used and removed afterwards.
     """
+    made_here = staging_path is None
+    if made_here:
+        staging_path = scratch_path(spark, "reload-staging")
     month = day.year * 100 + day.month
     current = spark.read.schema(TABLE_SCHEMA).parquet(path).where(F.col(PARTITION_COLUMN) == month)
     kept = current.where(F.col("Trade_Date").isNull() | (F.col("Trade_Date") != F.lit(day)))
@@ -83,6 +88,8 @@ def replace_trade_day(
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
+    if made_here:
+        remove_tree(spark, staging_path)
 
 
 def month_of(d: dt.date) -> int:
