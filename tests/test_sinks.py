@@ -157,3 +157,16 @@ def test_hot_day_is_split_over_several_files(spark, tmp):
     hot = tick_table.read_tick_table(spark, f"{tmp}/table", dt.date(2025, 3, 14), dt.date(2025, 3, 14))
     files = hot.select(F.input_file_name().alias("f")).distinct().count()
     assert hot.count() == n // 3 and files > 1
+
+
+def test_compact_months_keeps_rows_and_reduces_files(spark, tmp):
+    path = f"{tmp}/table"
+    df = _ticks(spark)
+    for day in range(12):  # many small appends, as incremental loads leave behind
+        tick_table.write_tick_table(df.where(F.dayofmonth("Trade_Date") % 12 == day), path, partitions=2)
+    before = {r.trade_month: r.n_files for r in tick_table.partition_files(spark, path).collect()}
+    rows = sorted(str(tuple(r)) for r in tick_table.read_tick_table(spark, path).collect())
+    tick_table.compact_months(spark, path, [202502, 202503], partitions=1)
+    after = {r.trade_month: r.n_files for r in tick_table.partition_files(spark, path).collect()}
+    assert sorted(str(tuple(r)) for r in tick_table.read_tick_table(spark, path).collect()) == rows
+    assert after[202503] == 1 and before[202503] > 1 and after.get(None) == before.get(None)

@@ -92,6 +92,49 @@ def replace_trade_day(
         remove_tree(spark, staging_path)
 
 
+def compact_months(
+    spark: SparkSession,
+    path: str,
+    months: list[int],
+    partitions: int | None = None,
+    staging_path: str | None = None,
+) -> None:
+    """Rewrite the given month partitions into fewer, larger sorted files; their rows are unchanged.
+
+    Each month is copied to a staging location with the table's arrangement and swapped in by a
+    dynamic partition overwrite, as in :func:`replace_trade_day`.  ``partitions`` bounds the
+    number of files per month (default: let adaptive execution size them).
+    """
+    if not months:
+        return
+    made_here = staging_path is None
+    if made_here:
+        staging_path = scratch_path(spark, "compact-staging")
+    current = spark.read.schema(TABLE_SCHEMA).parquet(path).where(F.col(PARTITION_COLUMN).isin(months))
+    write_tick_table(current.select(*TICK_COLUMNS), staging_path, mode="overwrite", partitions=partitions)
+    staged = spark.read.schema(TABLE_SCHEMA).parquet(staging_path).where(F.col(PARTITION_COLUMN).isin(months))
+    (
+        sorted_for_table(staged, partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
+    if made_here:
+        remove_tree(spark, staging_path)
+
+
+def partition_files(spark: SparkSession, path: str) -> DataFrame:
+    """Data files per month partition of the table: trade_month, n_files, n_bytes."""
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option(
+        "recursiveFileLookup", "true"
+    ).load(path).select("path", "length")
+    month = F.regexp_extract("path", r"/trade_month=([^/]+)/", 1)
+    return listing.groupBy(
+        F.when(month == "__HIVE_DEFAULT_PARTITION__", None).otherwise(month).cast("int").alias(PARTITION_COLUMN)
+    ).agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("n_bytes"))
+
+
 def month_of(d: dt.date) -> int:
     return d.year * 100 + d.month
 
@@ -102,6 +145,8 @@ __all__ = [
     "read_tick_table",
     "replace_trade_day",
     "arrange_for_table",
+    "compact_months",
+    "partition_files",
     "sorted_for_table",
     "trade_month",
     "write_tick_table",
