@@ -170,3 +170,32 @@ def test_compact_months_keeps_rows_and_reduces_files(spark, tmp):
     after = {r.trade_month: r.n_files for r in tick_table.partition_files(spark, path).collect()}
     assert sorted(str(tuple(r)) for r in tick_table.read_tick_table(spark, path).collect()) == rows
     assert after[202503] == 1 and before[202503] > 1 and after.get(None) == before.get(None)
+
+
+def test_http_insert_endpoint_builds_the_request(monkeypatch):
+    import urllib.request
+
+    sent = []
+
+    class Answer:
+        def __init__(self, status):
+            self.status = status
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(req, timeout):
+        sent.append((req.full_url, req.data, req.get_method(), timeout))
+        return Answer(200 if len(sent) == 1 else 500)
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    endpoint = database.HttpInsertEndpoint("http://db.example.invalid:8123/", "ticks", timeout=5)
+    endpoint.send(b"a,b\nc,d", 0, 0)
+    url, body, method, timeout = sent[0]
+    assert url == "http://db.example.invalid:8123/?query=INSERT%20INTO%20ticks%20FORMAT%20CSV"
+    assert (body, method, timeout) == (b"a,b\nc,d", "POST", 5)
+    with pytest.raises(RuntimeError):
+        endpoint.send(b"x", 0, 1)
