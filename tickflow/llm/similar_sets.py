@@ -44,8 +44,9 @@ def signatures(elements: np.ndarray, bands: SizeBands, partitions: int = 5) -> n
 
     The space of elements is cut into more parts than similar sets have differences, so one part at
     least holds the same elements in both.  A set gives its parts for its own band of sizes and the
-    next.  Where a part is empty, the sets might agree in nothing else, so the elements are cut anew
-    by another hash; all of ``partitions`` cuts fail with a chance below one in a hundred million.
+    next.  Where one of few parts is empty, the sets might agree in nothing else, so the elements are
+    cut anew by another hash.  What is left, that similar sets agree in empty parts alone, has a
+    chance below one in a hundred million.
     """
     found = []
     for band in (bands.of(len(elements)), bands.of(len(elements)) + 1):
@@ -58,7 +59,7 @@ def signatures(elements: np.ndarray, bands: SizeBands, partitions: int = 5) -> n
             filled = np.flatnonzero(np.diff(edges))
             label = (band << 40) + (partition << 32) + filled
             found.append(mixed((sums[edges[1:]] - sums[edges[:-1]])[filled] + mixed(label.astype(np.uint64))))
-            if len(filled) == parts:
+            if len(filled) == parts or parts > 16:
                 break
     return np.concatenate([np.zeros(0, np.uint64), *found])
 
