@@ -90,6 +90,8 @@ class _Chunk:
             if size >= BLOCK_SYMBOLS or i == len(self.sequences) - 1:
                 parts.append(self._runs(first, i + 1))
                 first, size = i + 1, 0
+        self.buffer = b"".join([sequence.tobytes() for sequence in self.sequences])
+        self.first = np.cumsum([0, *map(len, self.sequences)])
         joined = [np.concatenate(column) for column in zip(*parts)]
         self.doc, self.start, self.end, self.key = joined
 
@@ -120,32 +122,49 @@ class _Chunk:
 
     def shared(self, others: list[tuple[int, bytes]]) -> np.ndarray:
         """Which runs have an anchor that another document has: in this chunk, or as buckets report."""
-        order = np.lexsort([self.doc, self.key])
+        # Runs are in document order, so a stable sort keeps each anchor's documents in order.
+        order = np.argsort(self.key, kind="stable")
         key, doc = self.key[order], self.doc[order]
-        group = np.cumsum(np.diff(key, prepend=key[:1]) != 0)
-        first = np.flatnonzero(np.diff(group, prepend=-1))
+        first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
         last = np.append(first[1:], len(key)) - 1
-        here = np.zeros(len(key), bool)
-        here[order] = (doc[first] != doc[last])[group] if len(key) else False
-        reported = np.concatenate(
+        reported = np.sort(np.concatenate(
             [np.zeros(0, np.uint64), *(np.uint64(b << 48) | unpacked(data) for b, data in others)]
-        )
-        return here | np.isin(self.key, reported)
+        ))
+        found = np.empty(len(key), bool)
+        found[order] = np.repeat((doc[first] != doc[last]) | holds(reported, key[first]), last - first + 1)
+        return found
 
     def segments(self, others: list[tuple[int, bytes]]):
         """Per bucket, the different stretches under shared anchors in sorted order, and each one's runs."""
         window = self.kind.window
         found: dict[int, dict[bytes, list[int]]] = {}
         rows = np.flatnonzero(self.shared(others))
-        for row, doc, start, end, bucket in zip(
-            rows.tolist(), self.doc[rows].tolist(), self.start[rows].tolist(), self.end[rows].tolist(),
+        width = len(self.buffer) // int(self.first[-1]) if self.first[-1] else 1
+        begin, end = self.first[self.doc[rows]] + self.start[rows], self.first[self.doc[rows]] + self.end[rows]
+        buffer = self.buffer
+        for row, start, stop, bucket in zip(
+            rows.tolist(), (begin * width).tolist(), ((end + window - 1) * width).tolist(),
             (self.key[rows] >> np.uint64(48)).tolist(),
         ):
-            stretch = self.sequences[doc][start : end + window - 1].tobytes()
-            found.setdefault(bucket, {}).setdefault(stretch, []).append(row)
+            some = found.get(bucket)
+            if some is None:
+                some = found[bucket] = {}
+            stretch = buffer[start:stop]
+            runs = some.get(stretch)
+            if runs is None:
+                some[stretch] = [row]
+            else:
+                runs.append(row)
         return {bucket: sorted(some.items()) for bucket, some in sorted(found.items())}
 
 
+def holds(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether the sorted ``values`` hold each of ``wanted``."""
+    if not len(values):
+        return np.zeros(len(wanted), bool)
+    return values[np.minimum(np.searchsorted(values, wanted), len(values) - 1)] == wanted
+
+
 def packed(values: np.ndarray) -> bytes:
     """The low 48 bits of each value."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
@@ -197,10 +216,11 @@ def without_repeats(
 
     def report_shared(table: pa.Table) -> pa.Table:
         sent = [unpacked(data) for data in table["data"].to_pylist()]
-        values, counts = np.unique(np.concatenate(sent), return_counts=True)
-        values, bucket = values[counts > 1], table["bucket"][0].as_py()
+        every, bucket = np.sort(np.concatenate(sent)), table["bucket"][0].as_py()
+        again = every[1:][every[1:] == every[:-1]]
+        values = again[np.diff(again, prepend=~again[:1]) != 0]
         return _messages(
-            [(c, bucket, 0, packed(own[np.isin(own, values)]), None) for c, own in zip(table["chunk"].to_pylist(), sent)]
+            [(c, bucket, 0, packed(own[holds(values, own)]), None) for c, own in zip(table["chunk"].to_pylist(), sent)]
         )
 
     def reported(messages: pa.Table, part: int) -> list[tuple[int, bytes]]:
@@ -225,27 +245,27 @@ def without_repeats(
     def put_together(table: pa.Table, messages: pa.Table) -> pa.Table:
         chunk = _Chunk(table, kind, buckets)
         answers = dict(reported(messages, 1))
-        change = [np.zeros(len(s) + 1, np.int32) for s in chunk.sequences]
         window = kind.window
+        change = np.zeros(int(chunk.first[-1]) + 1, np.int32)
+        begin, count = chunk.first[chunk.doc] + chunk.start, chunk.end - chunk.start
         for bucket, some in chunk.segments(reported(messages, 0)).items():
-            bits = np.unpackbits(np.frombuffer(answers[bucket], np.uint8))
-            at = 0
-            for _, runs in some:
-                first = runs[0]
-                n = int(chunk.end[first] - chunk.start[first])
-                own = bits[at : at + n]
-                at += n
-                smallest = chunk.ids[chunk.doc[first]]
-                for row in runs:
-                    start, marks = chunk.start[row], change[chunk.doc[row]]
-                    if chunk.ids[chunk.doc[row]] > smallest or own.all():
-                        marks[start] += 1
-                        marks[start + n + window - 1] -= 1
-                    elif own.any():
-                        hit = start + np.flatnonzero(own)
-                        marks[hit] += 1
-                        marks[hit + window] -= 1
-        covered = [np.cumsum(marks[:-1]) > 0 for marks in change]
+            times = np.fromiter((len(runs) for _, runs in some), np.int64, len(some))
+            rows = np.fromiter((row for _, runs in some for row in runs), np.int64, int(times.sum()))
+            first = rows[np.cumsum(times) - times]
+            smallest = np.repeat(chunk.ids[chunk.doc[first]], times)
+            later = chunk.ids[chunk.doc[rows]] > smallest
+            np.add.at(change, begin[rows[later]], 1)
+            np.add.at(change, begin[rows[later]] + count[rows[later]] + window - 1, -1)
+            # The smallest id of the chunk has the windows that the bucket reports.
+            bits = np.unpackbits(np.frombuffer(answers[bucket], np.uint8), count=int(count[first].sum()))
+            flags = np.cumsum(count[first]) - count[first]
+            segment = np.repeat(np.arange(len(some)), times)[~later]
+            own = bits[grouped_ranges(flags[segment], count[first][segment])].astype(bool)
+            hit = grouped_ranges(begin[rows[~later]], count[rows[~later]])[own]
+            np.add.at(change, hit, 1)
+            np.add.at(change, hit + window, -1)
+        hits = np.cumsum(change[:-1]) > 0
+        covered = [hits[a:b] for a, b in zip(chunk.first[:-1].tolist(), chunk.first[1:].tolist())]
         edges = [np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2) for hit in covered]
         spans = [[{"start": a, "end": b} for a, b in pairs.tolist()] for pairs in edges]
         result = table.select(keep).take(pa.array(chunk.order, pa.int64()))
