@@ -65,11 +65,13 @@ def weekday_for_publication_id(
 ) -> Column:
     """The weekday whose publication id is ``pid`` (the inverse of :func:`publication_id` on weekdays)."""
     pid = _col(pid).cast("long")
+    # Ids beyond some two million weekdays belong to no date of the calendar.
+    pid = F.when(F.abs(pid - anchor_id) < 2_000_000, pid)
 
     def nth_weekday(k: Column) -> Column:
         # The weekday with k weekdays before it, counted from the epoch Monday.
         return F.date_add(
-            F.lit(_EPOCH_MONDAY), (F.floor(k / 5) * 7 + F.pmod(k, F.lit(5))).cast("int")
+            F.lit(_EPOCH_MONDAY), (F.floor(k / 5) * 7 + F.pmod(k, F.lit(5))).try_cast("int")
         )
 
     on_or_after = nth_weekday(pid - anchor_id + _weekdays_before_py(anchor + dt.timedelta(days=1)) - 1)

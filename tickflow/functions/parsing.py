@@ -15,6 +15,7 @@ from tickflow.schema import DEFAULT_DATE_FORMAT, TICK_COLUMNS, TICK_TYPES
 # Standard CSV output: quotes doubled inside quoted fields, spaces kept as they are.
 CSV_WRITE_OPTIONS = {
     "escape": '"',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -76,5 +77,5 @@ def split_csv_record(line: Column | str, date_format: str = DEFAULT_DATE_FORMAT)
 
 def csv_field_count(line: Column | str) -> Column:
     """Number of comma-separated fields in a CSV line, commas inside quoted fields not splitting."""
-    collapsed = F.regexp_replace(_col(line), r'(^|,)"(?:[^"]|"")*"', "$1q")
+    collapsed = F.regexp_replace(_col(line), r'(^|,)"[^"]*+(?:""[^"]*+)*+"', "$1q")
     return (F.length(collapsed) - F.length(F.regexp_replace(collapsed, ",", "")) + 1).cast("int")

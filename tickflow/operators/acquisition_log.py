@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.calendar import weekday_for_publication_id
-from tickflow.operators.planning import MAX_FILE_TYPES
 from tickflow.schema import ANCHOR_DATE, ANCHOR_ID
 
 LEDGER_COLUMNS = ["attempt_id", "run_date", "trade_date", "url", "stage", "error"]
@@ -25,10 +24,10 @@ def unique_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.dropDuplicates(["attempt_id"])
 
 
-def active_types_table(file_types: DataFrame, limit: int = MAX_FILE_TYPES) -> tuple[DataFrame, int]:
+def active_types_table(file_types: DataFrame, limit: int = 10_000) -> tuple[DataFrame, int]:
     """The active file types as a one-column table, and how many there are.
 
-    The count is checked against ``limit`` so the table is safe to broadcast.
+    Up to ``limit`` types are broadcast; a larger table is joined as any other.
     """
     active = (
         file_types.where(F.col("active") == F.lit(True))
@@ -37,9 +36,7 @@ def active_types_table(file_types: DataFrame, limit: int = MAX_FILE_TYPES) -> tu
         .distinct()
     )
     n = active.count()
-    if n > limit:
-        raise ValueError(f"more than {limit} active file types configured")
-    return F.broadcast(active), n
+    return (F.broadcast(active) if n <= limit else active), n
 
 
 def missed_ledger_records(attempts: DataFrame) -> DataFrame:

@@ -11,9 +11,6 @@ from tickflow.functions.calendar import is_weekday, previous_weekday, publicatio
 from tickflow.functions.parsing import parse_strict_date
 from tickflow.schema import ANCHOR_DATE, ANCHOR_ID, DEFAULT_ORIGIN
 
-# Active file types are configuration, not data; this bounds how many are expanded per date.
-MAX_FILE_TYPES = 10_000
-
 
 def resolve_requests(requests: DataFrame, anchor: dt.date = ANCHOR_DATE) -> DataFrame:
     """Turn each acquisition request into a validated, clamped window of trade dates with a status.
@@ -123,22 +120,19 @@ def catch_up_plan(
     return plan
 
 
-def active_file_types(file_types: DataFrame, limit: int = MAX_FILE_TYPES) -> list[str]:
+def active_file_types(file_types: DataFrame) -> list[str]:
     """Names of the active file types, exactly as configured.
 
-    File types are a small configuration table; its size is checked before it is used, and an
-    empty configuration is an error rather than an empty plan.
+    File types are configuration and don't grow with the data.  An empty configuration is an error
+    rather than an empty plan.
     """
     rows = (
         file_types.where(F.col("active") == F.lit(True))
         .select("file_type")
         .where(F.col("file_type").isNotNull())
         .distinct()
-        .limit(limit + 1)
         .collect()
     )
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} active file types configured")
     if not rows:
         raise ValueError("no active file types configured")
     return sorted(r.file_type for r in rows)

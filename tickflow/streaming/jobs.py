@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,9 +128,9 @@ def day_status_result(spark: SparkSession, result_path: str, file_types: DataFra
 # Incremental tick load -------------------------------------------------------------------------
 
 
-def _load_batch(table_path: str, quarantine_path: str):
+def _load_batch(table_path: str, quarantine_path: str, stream: str):
     def load(batch: DataFrame, batch_id: int) -> None:
-        flagged = missing_required(batch).withColumn(LOAD_BATCH_COLUMN, F.lit(batch_id))
+        flagged = missing_required(batch).withColumn(LOAD_BATCH_COLUMN, F.lit(f"{stream}-{batch_id}"))
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = with_trade_month(flagged.where(F.col("valid")))
@@ -167,15 +169,17 @@ def incremental_tick_load(
     """Load newly landed tick CSV files as they arrive, each file exactly once.
 
     The file source records in its checkpoint which files each micro-batch took, oldest first;
-    each batch writes its rows under ``load_batch=<batch id>`` inside the month partitions with a
+    each batch writes its rows under ``load_batch=<stream>-<batch id>`` inside the month partitions with a
     dynamic partition overwrite, so a batch re-run after a failure replaces its own output instead
-    of appending it twice.  Invalid rows go to the quarantine with their ``missing`` columns.
+    of appending it twice, and streams with different checkpoints keep apart.  Invalid rows go to the quarantine with their ``missing`` columns.
     """
-    stream = spark.readStream.schema(TICK_SCHEMA).options(**scan_read_options(date_format))
+    stream_id = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    # Without an age limit, a file that lands long after the others is still loaded.
+    stream = spark.readStream.schema(TICK_SCHEMA).options(**scan_read_options(date_format), maxFileAge="36500d")
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
     ticks = stream.csv(source_glob)
-    writer = ticks.writeStream.foreachBatch(_load_batch(table_path, quarantine_path))
+    writer = ticks.writeStream.foreachBatch(_load_batch(table_path, quarantine_path, stream_id))
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
