@@ -33,7 +33,7 @@ def drop_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     left = remove_repeated_bytes(docs, window=200, keep=tuple(docs.columns))
     return _with_text(docs, left.withColumn("__text", F.when(F.size("removed_spans") == 0, F.col("text")).otherwise(
         # A cut can leave part of a character at either edge; those bytes go too.
-        F.regexp_replace(F.decode("kept", "UTF-8"), "\ufffd", "")
+        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     )))
 
 

@@ -24,8 +24,8 @@ from tickflow.llm.words import mixed
 from tickflow.session import ship_package
 
 _LOW = np.uint64((1 << 48) - 1)
-_MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
-                               0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)]
+#: An odd multiplier for each power of two.
+_MIX = np.random.default_rng(7).integers(1, 2**63, 63, dtype=np.uint64) | np.uint64(1)
 #: Symbols that are hashed together; bounds a task's memory, though a longer document stays whole.
 BLOCK_SYMBOLS = 500_000
 
