@@ -6,7 +6,8 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.common import checkpointed, grouped_ranges, map_batches, stored, text_bytes
@@ -84,6 +85,25 @@ def _describe(words: int, percent: int):
     return describe
 
 
+def _meet(batches):
+    """Signatures with their sets' ids a, each once per batch, and the links a - b found on the way.
+
+    Within a batch, the sets of a common signature are linked with the first of them, and only that one
+    goes on under the signature; links get keys of their own.  So a signature that very many sets have
+    is met by few rows.
+    """
+    for batch in batches:
+        lists = batch.column("signatures")
+        ids = np.repeat(batch.column("first").to_numpy(), pa.compute.list_value_length(lists).to_numpy())
+        keys = lists.flatten().to_numpy().view(np.uint64)
+        order = np.lexsort((ids, keys))
+        keys, ids = keys[order], ids[order]
+        new = np.diff(keys, prepend=~keys[:1]) != 0
+        leaders = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+        keys = np.where(new, keys, mixed(keys + mixed(ids.view(np.uint64))))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids), pa.array(leaders)], names=["signature", "a", "b"])
+
+
 class TokenGroups:
     """Sets in groups of similar ones, with the union of each group's elements.
 
@@ -162,14 +182,12 @@ def similar_documents(
         "shingle-sets",
     )
     usable = described.where("doc_id is not null and digest is not null")
-    classes = stored(
-        usable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.any_value("signatures").alias("signatures")),
-        "shingle-classes",
-    )
-    signed = classes.select("first", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("first").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    meeting = signed.join(shared.select("signature", "leader"), "signature").select(F.col("first").alias("a"), F.col("leader").alias("b"))
-    families = checkpointed(connected_components(meeting.distinct()))
+    classes = usable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.any_value("signatures").alias("signatures"))
+    met = map_batches(classes.select("first", "signatures"), _meet, "signature long, a long, b long")
+    # Running over sorted rows, the smallest id of a signature is known without holding its rows.
+    sorted_ids = Window.partitionBy("signature").orderBy("a").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    meeting = met.select("a", F.least("b", F.first("a").over(sorted_ids)).alias("b"))
+    families = checkpointed(connected_components(meeting))
     sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
     dealt = families.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
 
@@ -187,7 +205,7 @@ def similar_documents(
     sets = sets.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     links = sets.groupBy("component", "low", "high").applyInArrow(_link(percent), "a long, b long")
     groups = connected_components(links)
-    named = classes.select("digest", "first").join(groups, F.col("first") == F.col("id"), "left")
+    named = usable.groupBy("digest").agg(F.min("doc_id").alias("first")).join(groups, F.col("first") == F.col("id"), "left")
     named = named.select("digest", F.coalesce("component", "first").alias("component"))
     own = F.when(F.col("doc_id").isNotNull(), F.col("component"))
     return described.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
