@@ -2,14 +2,16 @@ import datetime as dt
 import os
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tickflow.operators.ticks import rebalance
-from tickflow.schema import TICK_COLUMNS
+from tickflow.schema import HEADER_LINE, TICK_COLUMNS
 from tickflow.sinks import csv_export, database, tick_table
 from tickflow.sources.tick_csv import scan_ticks
+from tickflow.streaming import jobs
 
 TICK_SCHEMA = (
     "Comm string, Contract_Type string, Mth_Code string, Year int, Strike float, Trade_Date date, "
@@ -36,8 +38,6 @@ def test_write_and_read_tick_table(spark, tmp):
     months = {r.trade_month for r in back.select("trade_month").distinct().collect()}
     assert months == {202502, 202503, None}
     assert any(d.startswith("trade_month=") for d in os.listdir(path))
-    for r in spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.count("*")).collect():
-        pass
     window = tick_table.read_tick_table(spark, path, dt.date(2025, 3, 1), dt.date(2025, 3, 3))
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "trade_month" in plan
@@ -46,17 +46,49 @@ def test_write_and_read_tick_table(spark, tmp):
     assert tick_table.read_tick_table(spark, path).count() == 2 * df.count()
 
 
-def test_files_sorted_within_month(spark, tmp):
+def test_files_ordered_within_month(spark, tmp):
     path = f"{tmp}/table"
-    tick_table.write_tick_table(_ticks(spark), path, partitions=3)
-    for month_dir in os.listdir(path):
-        if not month_dir.startswith("trade_month="):
-            continue
-        for f in os.listdir(os.path.join(path, month_dir)):
-            if f.endswith(".parquet"):
-                rows = spark.read.parquet(os.path.join(path, month_dir, f)).collect()
-                keys = [(r.Trade_Date or dt.date.min, r.Comm, r.Contract_Type) for r in rows]
-                assert keys == sorted(keys)
+    day = F.date_add(F.lit("2025-03-01"), F.pmod(F.hash("id"), F.lit(30)))
+    # Made-up ticks of one month; every second one falls on the same day.
+    ticks = spark.range(20_000).select(
+        F.format_string("C%02d", F.pmod(F.hash("id", F.lit(1)), F.lit(20))).alias("Comm"), F.lit("F").alias("Contract_Type"),
+        F.lit("H").alias("Mth_Code"), F.lit(2025).alias("Year"), F.lit(0.0).cast("float").alias("Strike"),
+        F.when(F.col("id") % 2 == 0, F.lit("2025-03-14").cast("date")).otherwise(day).alias("Trade_Date"),
+        F.col("id").cast("int").alias("Log_Time"), F.lit(1.0).cast("float").alias("Price"),
+        F.lit("Y").alias("Msg_Code"), F.lit(1).alias("Volume"),
+    )
+    tick_table.write_tick_table(ticks, path, partitions=4)
+    files = []
+    for folder, _, names in os.walk(path):
+        for name in names:
+            if name.endswith(".parquet"):
+                rows = pq.read_table(os.path.join(folder, name), partitioning=None).to_pylist()
+                files.append([(r["Trade_Date"], r["Comm"], r["Contract_Type"]) for r in rows])
+    assert len(files) == 4 and sum(map(len, files)) == 20_000
+    in_order = [key for keys in sorted(files) for key in keys]
+    assert in_order == sorted(in_order)
+
+
+def test_all_writers_share_one_table(spark, tmp):
+    path, day = f"{tmp}/table", dt.date(2025, 4, 1)
+    # Made-up ticks of one day, the only one of its month.
+    only = spark.createDataFrame([("ZZ", "F", "H", 2025, 0.0, day, 1, 1.0, None, 7)], TICK_SCHEMA)
+    os.makedirs(f"{tmp}/landing")
+    with open(f"{tmp}/landing/a.csv", "w") as f:
+        f.write(HEADER_LINE + "\nKX,F,H,2025,0,2025-03-13,1,1.5,A,2\n")
+    jobs.incremental_tick_load(
+        spark, f"{tmp}/landing/*.csv", path, f"{tmp}/quarantine", f"{tmp}/checkpoint"
+    ).awaitTermination()
+    tick_table.write_tick_table(_ticks(spark), path)
+    tick_table.write_tick_table(only, path)
+    n = _ticks(spark).count() + 2
+    assert tick_table.read_tick_table(spark, path).count() == n
+    tick_table.compact_months(spark, path, [202503, 202504], partitions=1)
+    assert tick_table.read_tick_table(spark, path).count() == n
+    tick_table.replace_trade_day(spark, path, only.limit(0), day)
+    assert tick_table.read_tick_table(spark, path).count() == n - 1
+    assert tick_table.read_tick_table(spark, path, day, day).count() == 0
+    assert jobs.read_incremental_table(spark, path).count() == n - 1
 
 
 def test_replace_trade_day(spark, tmp):
@@ -148,12 +180,16 @@ def test_hot_day_is_split_over_several_files(spark, tmp):
         F.col("id").cast("int").alias("Log_Time"), F.lit(1.0).cast("float").alias("Price"),
         F.lit(None).cast("string").alias("Msg_Code"), F.lit(1).alias("Volume"),
     )
-    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    # Partition sizes in proportion to this small table; otherwise all of it fits one task.
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    old = {name: spark.conf.get(name) for name in sizes}
+    for name in sizes:
+        spark.conf.set(name, "64k")
     try:
         tick_table.write_tick_table(df, f"{tmp}/table")
     finally:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+        for name, value in old.items():
+            spark.conf.set(name, value)
     hot = tick_table.read_tick_table(spark, f"{tmp}/table", dt.date(2025, 3, 14), dt.date(2025, 3, 14))
     files = hot.select(F.input_file_name().alias("f")).distinct().count()
     assert hot.count() == n // 3 and files > 1

@@ -1,16 +1,16 @@
 """The destination tick table: Parquet partitioned by month, rows sorted within each month.
 
-Layout: ``<path>/trade_month=YYYYMM/part-*.parquet``; rows with a NULL Trade_Date live in the
-NULL partition.  Rows are shuffled with a ``REBALANCE`` on (trade_month, Trade_Date): adaptive
-execution sizes the output partitions and splits a hot day over several tasks, without the
-sampling pass a range partitioning needs.  Each file holds whole days sorted by (Trade_Date, Comm,
-Contract_Type), so month filters prune folders and Parquet min/max statistics skip files for day
+Layout: ``<path>/trade_month=YYYYMM/load_batch=<load>/part-*.parquet``; rows with a NULL Trade_Date
+live in the NULL partition.  Every load, whether an append, a stream's batch, a reload or a compaction,
+has a ``load_batch`` of its own, so all of them can write to one table.  Each load is cut into ranges of (Trade_Date, Comm, Contract_Type)
+and sorted by them, so month filters prune folders and Parquet min/max statistics skip files for day
 and commodity filters.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +21,20 @@ from tickflow.operators.ticks import with_trade_month
 from tickflow.schema import PARTITION_COLUMN, SORT_KEY, TABLE_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
 from tickflow.session import remove_tree, scratch_path
 
+LOAD_BATCH_COLUMN = "load_batch"
 TABLE_SCHEMA = T.StructType(TICK_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.IntegerType(), True)])
 
 
 def arrange_for_table(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Rebalanced on (trade_month, Trade_Date) and sorted within partitions by the table's key.
+    """Cut into ranges of the table's key, and sorted by it within each.
 
-    ``df`` must already carry trade_month; extra columns pass through.
+    ``df`` must already carry trade_month; extra columns pass through.  The time and price of a tick
+    end the range key, so that a day or commodity with very many rows is split over several tasks.
     """
-    hint = [partitions, PARTITION_COLUMN, "Trade_Date"] if partitions else [PARTITION_COLUMN, "Trade_Date"]
-    return df.hint("rebalance", *hint).sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY)
+    key = [PARTITION_COLUMN, *SORT_KEY, "Log_Time", "Price"]
+    ranges = df.repartitionByRange(partitions, *key) if partitions else df.repartitionByRange(*key)
+    load = [c for c in df.columns if c == LOAD_BATCH_COLUMN]
+    return ranges.sortWithinPartitions(PARTITION_COLUMN, *load, *SORT_KEY)
 
 
 def sorted_for_table(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -42,7 +46,20 @@ def write_tick_table(
     df: DataFrame, path: str, mode: str = "append", partitions: int | None = None
 ) -> None:
     """Append (by default) tick rows to the table at ``path``; nothing is deduplicated."""
-    sorted_for_table(df, partitions).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
+    rows = sorted_for_table(df, partitions).withColumn(LOAD_BATCH_COLUMN, F.lit(_new_load()))
+    rows.write.mode(mode).partitionBy(PARTITION_COLUMN, LOAD_BATCH_COLUMN).parquet(path)
+
+
+def _new_load() -> str:
+    return f"load-{uuid.uuid4().hex}"
+
+
+def _replace_month(staged: DataFrame, path: str, month: int, partitions: int | None = None) -> None:
+    """Put the staged rows of ``month`` in place of all its loads; without rows the month is empty."""
+    rows = sorted_for_table(staged.where(F.col(PARTITION_COLUMN) == month), partitions).drop(PARTITION_COLUMN)
+    rows.withColumn(LOAD_BATCH_COLUMN, F.lit(_new_load())).write.mode("overwrite").partitionBy(
+        LOAD_BATCH_COLUMN
+    ).parquet(f"{path}/{PARTITION_COLUMN}={month}")
 
 
 def read_tick_table(
@@ -67,9 +84,9 @@ def replace_trade_day(
     """Replace the rows of trade day ``day`` with the ``fresh`` rows dated ``day``.
 
     Only the month partition of ``day`` is rewritten: its other days are copied unchanged into a
-    staged partition together with the fresh rows, and the staged month replaces the old one by a
-    dynamic partition overwrite, so readers see either the old or the new month, never a half
-    replaced day.  ``staging_path`` must be a new location; by default a new folder under the
+    staged partition together with the fresh rows, and the staged month then overwrites the old one.
+    Without fresh rows the day is gone afterwards.  While the month is being overwritten, readers can
+    miss its rows; if the job stops there, the staged month is still whole.  ``staging_path`` must be a new location; by default a new folder under the
     session's ``spark.checkpoint.dir`` is used and removed afterwards.
     """
     made_here = staging_path is None
@@ -80,14 +97,7 @@ def replace_trade_day(
     kept = current.where(F.col("Trade_Date").isNull() | (F.col("Trade_Date") != F.lit(day)))
     new_rows = fresh.select(*TICK_COLUMNS).where(F.col("Trade_Date") == F.lit(day))
     write_tick_table(kept.select(*TICK_COLUMNS).unionByName(new_rows), staging_path, mode="overwrite")
-    staged = spark.read.schema(TABLE_SCHEMA).parquet(staging_path).where(F.col(PARTITION_COLUMN) == month)
-    (
-        sorted_for_table(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+    _replace_month(spark.read.schema(TABLE_SCHEMA).parquet(staging_path), path, month)
     if made_here:
         remove_tree(spark, staging_path)
 
@@ -101,8 +111,8 @@ def compact_months(
 ) -> None:
     """Rewrite the given month partitions into fewer, larger sorted files; their rows are unchanged.
 
-    Each month is copied to a staging location with the table's arrangement and swapped in by a
-    dynamic partition overwrite, as in :func:`replace_trade_day`.  ``partitions`` bounds the
+    The months are copied to a staging location with the table's arrangement, and each then overwrites
+    its old files, as in :func:`replace_trade_day`.  ``partitions`` bounds the
     number of files per month (default: let adaptive execution size them).
     """
     if not months:
@@ -112,14 +122,9 @@ def compact_months(
         staging_path = scratch_path(spark, "compact-staging")
     current = spark.read.schema(TABLE_SCHEMA).parquet(path).where(F.col(PARTITION_COLUMN).isin(months))
     write_tick_table(current.select(*TICK_COLUMNS), staging_path, mode="overwrite", partitions=partitions)
-    staged = spark.read.schema(TABLE_SCHEMA).parquet(staging_path).where(F.col(PARTITION_COLUMN).isin(months))
-    (
-        sorted_for_table(staged, partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+    staged = spark.read.schema(TABLE_SCHEMA).parquet(staging_path)
+    for month in months:
+        _replace_month(staged, path, month, partitions)
     if made_here:
         remove_tree(spark, staging_path)
 
@@ -140,6 +145,7 @@ def month_of(d: dt.date) -> int:
 
 
 __all__ = [
+    "LOAD_BATCH_COLUMN",
     "TABLE_SCHEMA",
     "month_of",
     "read_tick_table",

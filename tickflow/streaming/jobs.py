@@ -13,11 +13,9 @@ from tickflow.functions.parsing import scan_read_options
 from tickflow.operators.acquisition_log import LEDGER_COLUMNS, active_types_table
 from tickflow.operators.ticks import missing_required, with_trade_month
 from tickflow.schema import DEFAULT_DATE_FORMAT, PARTITION_COLUMN, TABLE_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
-from tickflow.sinks.tick_table import arrange_for_table
+from tickflow.sinks.tick_table import LOAD_BATCH_COLUMN, arrange_for_table
 from tickflow.streaming.changes import changes_writer, latest_values
 
-LOAD_BATCH_COLUMN = "load_batch"
-
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None):
     writer = writer.option("checkpointLocation", checkpoint)
