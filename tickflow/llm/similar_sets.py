@@ -160,7 +160,7 @@ def _link(percent: int):
 
 
 def similar_documents(
-    docs: DataFrame, *, words: int, percent: int, block_rows: int = 400
+    docs: DataFrame, *, words: int, percent: int, block_shingles: int = 1_000_000
 ) -> DataFrame:
     """Group ``docs`` (doc_id, text) by the Jaccard similarity of their word shingles.
 
@@ -170,7 +170,7 @@ def similar_documents(
 
     Documents with equal sets are one class from the start.  Classes that share a signature form
     families; within a family, sets are compared through groups with the union of their elements.  A
-    family of more than ``block_rows`` classes is compared block by block in separate tasks.
+    family of more than ``block_shingles`` shingles in all is compared block by block in separate tasks.
 
     Null, empty and blank texts have no shingles and link with nothing, nor do rows with a null id.
     Rows that repeat an id give a row each and are compared by one of their texts.  Other columns are
@@ -188,7 +188,9 @@ def similar_documents(
     sorted_ids = Window.partitionBy("signature").orderBy("a").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     meeting = met.select("a", F.least("b", F.first("a").over(sorted_ids)).alias("b"))
     families = checkpointed(connected_components(meeting))
-    sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
+    lengths = usable.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("n_shingles"))
+    blocks = F.least(F.ceil(F.sum("n_shingles") / block_shingles), F.count(F.lit(1)))
+    sizes = families.join(lengths, "id").groupBy("component").agg(blocks.cast("int").alias("blocks"))
     dealt = families.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
 
     def elements(batches):
