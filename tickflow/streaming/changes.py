@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.session import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -23,18 +25,12 @@ def changes_writer(path: str):
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def latest_values(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Each key's newest row across all change folders (an empty table of ``schema`` if none).
 
     ``max_by`` is an aggregate, so keys are combined map-side and no key is gathered whole.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     changes = spark.read.parquet(path)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
