@@ -49,8 +49,12 @@ class FMIndex:
         if depth is None:
             del self.order
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of equally long phrases, the range of suffixes that start with it."""
+    def search(self, phrases: np.ndarray, own: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """For each row of equally long phrases, the range of suffixes that start with it.
+
+        With ``own`` the phrases are known to occur. One whose last symbols occur only once is not
+        searched further: its range is then the suffix that starts with those last symbols.
+        """
         low = np.zeros(len(phrases), np.int64)
         high = np.full(len(phrases), self.size)
         live = np.arange(len(phrases))
@@ -62,7 +66,7 @@ class FMIndex:
             both = self.last.rank(np.concatenate([symbol, symbol]), np.concatenate([low[live], high[live]]))
             low[live] = self.first[symbol] + both[: len(live)]
             high[live] = self.first[symbol] + both[len(live) :]
-            live = live[low[live] < high[live]]
+            live = live[low[live] + int(own) < high[live]]
         return low, np.maximum(low, high)
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

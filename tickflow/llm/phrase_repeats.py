@@ -31,7 +31,8 @@ def earlier_passages(segments: list[Segments], window: int) -> list[np.ndarray]:
     """Which windows of the segments also start in a document with a smaller id.
 
     The different stretches of the bucket make up one FM-index.  Searching it backwards for a window
-    gives the range of all suffixes that start with it, and so the smallest id among them.
+    gives the range of all suffixes that start with it, and so the smallest id among them.  The search
+    ends early where only the window's own place is left.
     """
     numbers: dict[bytes, int] = {}
     owners = [np.array([numbers.setdefault(s, len(numbers)) for s in stretches]) for stretches, _ in segments]
@@ -51,7 +52,7 @@ def earlier_passages(segments: list[Segments], window: int) -> list[np.ndarray]:
     by_suffix = least[np.append(stretch, 0)[index.order]]
     for part in range(0, len(starts), 200_000):
         some = starts[part : part + 200_000]
-        low, high = index.search(np.lib.stride_tricks.sliding_window_view(sequence, window)[some])
+        low, high = index.search(np.lib.stride_tricks.sliding_window_view(sequence, window)[some], own=True)
         low, first, back = np.unique(low, return_index=True, return_inverse=True)
         edges = np.stack([low, high[first]], axis=1).ravel()
         smallest[part : part + 200_000] = np.minimum.reduceat(np.append(by_suffix, 0), edges)[::2][back]

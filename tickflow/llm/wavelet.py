@@ -70,6 +70,8 @@ class WaveletMatrix:
     def _code(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.alphabet):
             return np.zeros(len(symbols), np.int64), np.zeros(len(symbols), bool)
+        if self.alphabet[-1] == len(self.alphabet) - 1:  # Symbols without gaps are their own numbers.
+            return np.minimum(symbols, len(self.alphabet) - 1), symbols < len(self.alphabet)
         code = np.minimum(np.searchsorted(self.alphabet, symbols), len(self.alphabet) - 1)
         return code, self.alphabet[code] == symbols
 
