@@ -3,28 +3,34 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 #: Lower-cases A-Z and leaves every other byte.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ODD = np.uint64(0xD6E8FEB86659FD93)
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: A random number for each byte; white space adds nothing to a word's hash.
+_BYTES = np.where(_SPACE, 0, np.random.default_rng(13).integers(1, 2**63, 256)).astype(np.uint64)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 100_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
+def _powers(n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, _ODD))
 
 
-_HASHES = _WordHashes()
+_POWERS = _powers(1024)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """One hash for each word between ASCII white space."""
-    words = text.split()
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    """One hash for each word between ASCII white space: its bytes weighted by their places in it."""
+    data = np.frombuffer(text, np.uint8)
+    space = _SPACE[np.frombuffer(b" " + text, np.uint8)]
+    starts = np.flatnonzero(space[:-1] > space[1:])
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = np.append(starts[1:], len(data)) - starts
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    longest = int(lengths.max())
+    powers = _POWERS if longest <= len(_POWERS) else _powers(longest)
+    return mixed(np.add.reduceat(_BYTES[data[starts[0] :]] * powers[place], starts - starts[0]))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
