@@ -17,6 +17,7 @@ from tickflow.llm.suffix_merge import decode_front, front_code, merge_runs, remo
 from tickflow.llm.token_store import read_token_files, write_token_files
 from tickflow.llm.tokens import default_tokenizer
 from tickflow.llm.wavelet import WaveletMatrix
+from tickflow.llm.words import word_hashes
 
 
 def encoded(text, end):
@@ -70,6 +71,16 @@ def test_repeats_of_bytes_and_words(docs, corpus):
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
 
 
+def test_passages_that_differ_in_one_word_stay(spark):
+    # Made-up numbers whose hashes agree in their low 32 bits.
+    one, other = "id0122566", "id0180729"
+    low = [int(word_hashes(word.encode())[0]) & 0xFFFFFFFF for word in (one, other)]
+    assert low[0] == low[1]
+    texts = [f"a b c d e f {word} g h i j k l" for word in (one, other, other)]
+    found = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [bytes(row.kept).decode() for row in sorted(found)] == [*texts[:2], ""]
+
+
 def test_merging_sorted_runs():
     random = np.random.default_rng(0)
     runs = [sorted({bytes(random.integers(97, 99, random.integers(1, 9)).tolist()) for _ in range(n)}) for n in (30, 1, 0, 12, 40)]

@@ -39,8 +39,8 @@ def earlier_passages(segments: list[Segments], window: int) -> list[np.ndarray]:
     least = np.full(len(numbers), np.iinfo(np.int64).max)
     for own, (_, ids) in zip(owners, segments):
         np.minimum.at(least, own, ids)
-    lengths = np.fromiter(map(len, numbers), np.int64, len(numbers)) // 4
-    words, symbols = np.unique(np.frombuffer(b"".join(numbers), np.uint32), return_inverse=True)
+    lengths = np.fromiter(map(len, numbers), np.int64, len(numbers)) // 8
+    words, symbols = np.unique(np.frombuffer(b"".join(numbers), np.uint64), return_inverse=True)
     placed = np.cumsum(lengths + 1) - lengths - 1
     sequence = np.full(int((lengths + 1).sum()), len(words) + 1)
     sequence[grouped_ranges(placed, lengths)] = symbols + 1
@@ -66,7 +66,7 @@ def earlier_passages(segments: list[Segments], window: int) -> list[np.ndarray]:
 def remove_repeated_passages(docs: DataFrame, *, window: int = 13, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Take out of each text every word that ``window`` consecutive words of an earlier document cover.
 
-    Words stand between ASCII white space and are compared as they are; earlier means a smaller
+    Words stand between ASCII white space and are compared by 64-bit hashes; earlier means a smaller
     doc_id; all windows are judged on the texts as given.  Returns the columns ``keep`` with n_symbols
     (words), removed_spans (in words) and kept, the remaining words joined by single spaces, in UTF-8.
 
@@ -79,8 +79,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13, keep: tuple[s
         return b" ".join([words[i] for i in np.flatnonzero(~hit).tolist()] if hit.any() else words)
 
     kind = Repeats(
-        window, (window - 1) // 2, lambda text: word_hashes(text).astype(np.uint32),
-        lambda values: values.astype(np.uint64) + np.uint64(1), earlier_passages, join,
+        window, (window - 1) // 2, word_hashes, lambda values: values, earlier_passages, join,
     )
     return without_repeats(docs, kind, _encode, _decode, list(keep))
 
