@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.common import shared_path
 from tickflow.llm.decontamination import benchmark_phrases
-from tickflow.llm.packing import pack_documents
+from tickflow.llm.packing import pack_documents, token_windows
 from tickflow.llm.quality import fit_quality_model, with_quality_score
 from tickflow.llm.similar_sets import similar_documents
 from tickflow.llm.suffix_merge import remove_repeated_bytes
@@ -44,8 +44,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the remaining documents in windows of 2048 tokens, each ended by the end-of-text id."""
-    return pack_documents(docs, tokenizer=default_tokenizer(), end_id=50256)
+    """Windows of 2048 tokens with the remaining documents, each ended by the end-of-text id."""
+    return token_windows(pack_documents(docs, tokenizer=default_tokenizer(), end_id=50256))
 
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -67,7 +67,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, each written as Parquet and read again."""
+    """Apply all stages to the table ``documents``, each written as Parquet and read again.
+
+    Returns the training windows: sequence_id, n_ids and ids.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         path = shared_path(spark, f"corpus-{name}")

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from tickflow.llm.decontamination import WORD_BYTES, benchmark_phrases
 from tickflow.llm.embedding_dedup import near_duplicate_vectors
-from tickflow.llm.packing import fill_window, pack_documents, plan_windows
+from tickflow.llm.packing import fill_window, pack_documents, plan_windows, token_windows
 from tickflow.llm.phrase_repeats import remove_repeated_passages
 from tickflow.llm.quality import fit_quality_model, with_quality_score
 from tickflow.llm.sharding import interleave_by_source
@@ -108,15 +108,21 @@ def test_similar_documents(docs, corpus):
 
 def test_packing_and_token_files(spark, docs, corpus, tmp):
     ids = {row[0]: encoded(row[1], 1) for row in corpus}
-    pieces = pack_documents(docs, tokenizer=default_tokenizer(), end_id=1, capacity=256).collect()
+    packed = pack_documents(docs, tokenizer=default_tokenizer(), end_id=1, capacity=256)
+    pieces = packed.collect()
     assert sum(p.length for p in pieces) == sum(len(ids[row[0]]) for row in corpus)
     windows = defaultdict(list)
     for p in pieces:
-        assert crc(ids[p.doc_id][p.start : p.start + p.length]) == p.ids_crc32
+        assert np.frombuffer(p.ids, "<u4").tolist() == ids[p.doc_id][p.start : p.start + p.length]
         windows[p.sequence_id].append((p.offset, p.length))
     for some in windows.values():
         assert sorted(some) == [(sum(n for _, n in sorted(some)[:i]), n) for i, (_, n) in enumerate(sorted(some))]
         assert sum(n for _, n in some) <= 256
+    filled = {w.sequence_id: np.frombuffer(w.ids, "<u4").tolist() for w in token_windows(packed).collect()}
+    assert filled.keys() == windows.keys()
+    for p in pieces:
+        assert filled[p.sequence_id][p.offset : p.offset + p.length] == ids[p.doc_id][p.start : p.start + p.length]
+    assert sum(map(len, filled.values())) == sum(p.length for p in pieces)
     write_token_files(docs, f"{tmp}/ids", tokenizer=default_tokenizer(), end_id=2)
     stored = read_token_files(spark, f"{tmp}/ids").orderBy("start").collect()
     order = [-1 if row.doc_id is None else row.doc_id for row in stored]

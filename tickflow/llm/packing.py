@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,14 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.common import checkpointed, map_batches
+from tickflow.llm.common import grouped_ranges, map_batches, stored
 from tickflow.llm.ranks import with_rank
 from tickflow.llm.tokens import default_tokenizer, encoder, text_blocks
 from tickflow.tables import read_table
 
 Plan = list[tuple[int, list[tuple[int, int]]]]
 
-PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length int, ids binary, doc_tokens long"
+#: Ids that go to Spark in one batch.
+BATCH_IDS = 1 << 24
 
 
 def fill_window(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -108,24 +109,27 @@ def token_pieces(
             names, texts = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
             for block in text_blocks(texts):
                 ids, sizes = encoder(tokenizer).encode(texts[block])
-                rows, at = [], 0
-                for i, n in zip(range(block.start, block.stop), sizes.tolist()):
-                    own = np.append(ids[at : at + n], np.uint32(end_id)).astype("<u4")
-                    at += n
-                    for start in range(0, n + 1, capacity):
-                        piece = own[start : start + capacity]
-                        rows.append((i, start, len(piece), zlib.crc32(piece.tobytes()), n + 1))
-                table = np.array(rows, np.int64).reshape(-1, 5)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        names.take(pa.array(table[:, 0])).cast(pa.int64()),
-                        pa.array(table[:, 1]),
-                        pa.array(table[:, 2].astype(np.int32)),
-                        pa.array(table[:, 3]),
-                        pa.array(table[:, 4]),
-                    ],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
-                )
+                ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4", copy=False)
+                pieces = sizes // capacity + 1
+                doc = np.repeat(np.arange(len(sizes)), pieces)
+                start = grouped_ranges(np.zeros_like(pieces), pieces) * capacity
+                length = np.minimum(sizes[doc] + 1 - start, capacity)
+                ends = np.cumsum(length)
+                step = max(1, BATCH_IDS // capacity)
+                for some in (slice(i, i + step) for i in range(0, len(doc), step)):
+                    first = ends[some][0] - length[some][0]
+                    edges = np.append(0, ends[some] - first).astype(np.int32) * np.int32(4)
+                    data = pa.py_buffer(ids[first : ends[some][-1]].tobytes())
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            names.take(pa.array(doc[some] + block.start)),
+                            pa.array(start[some]),
+                            pa.array(length[some].astype(np.int32)),
+                            pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), data]),
+                            pa.array(sizes[doc[some]] + 1),
+                        ],
+                        names=["doc_id", "start", "length", "ids", "doc_tokens"],
+                    )
 
     return map_batches(docs.select(F.col(doc_id).cast("long"), text), cut, PIECES)
 
@@ -143,22 +147,19 @@ def pack_documents(
 
     Pieces of full length fill a window each; the remainders are packed by minimum bin slack over
     their exact length histogram, at most ``capacity`` rows on Spark's driver at any input size.
-    Columns: doc_id, start (ids of the document before the piece), length, ids_crc32, doc_tokens
-    (with the end id), sequence_id, offset (in the window, without gaps from 0).
+    Columns: doc_id, start (ids of the document before the piece), length, ids (4 bytes each, lowest
+    first), doc_tokens (with the end id), sequence_id, offset (in the window, without gaps from 0).
+    ``token_windows`` puts the pieces of each window together.
 
     A null or empty text is the end id alone; repeated rows and null ids are packed like any others;
     an empty table gives no rows.  Other columns are ignored.
     """
-    pieces = checkpointed(
-        token_pieces(docs, tokenizer=tokenizer, end_id=end_id, capacity=capacity, doc_id=doc_id, text=text)
-    )
+    cut = token_pieces(docs, tokenizer=tokenizer, end_id=end_id, capacity=capacity, doc_id=doc_id, text=text)
+    spread = F.shiftrightunsigned(F.xxhash64("doc_id", "start", F.crc32("ids")), 11) / F.lit(float(2**53))
+    pieces = stored(cut.withColumn("__spread", spread), "token-pieces", compression="zstd")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = _Places(plan_windows(counts, capacity))
-    spread = F.shiftrightunsigned(F.xxhash64("doc_id", "start", "ids_crc32"), 11) / F.lit(float(2**53))
-    ranked = with_rank(
-        pieces.withColumn("__spread", spread), ["length"], "__spread",
-        ["doc_id", "start", "ids_crc32", "doc_tokens"], "__rank", "__all",
-    )
+    ranked = with_rank(pieces, ["length"], "__spread", ["doc_id", "start", "ids", "doc_tokens"], "__rank", "__all")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,11 +170,25 @@ def pack_documents(
                 names=[*batch.schema.names[:-1], "sequence_id", "offset"],
             )
 
-    kept = ranked.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "__rank")
+    kept = ranked.select("doc_id", "start", "length", "ids", "doc_tokens", "__rank")
     return map_batches(kept, place, PIECES + ", sequence_id long, offset long")
 
 
+def token_windows(pieces: DataFrame) -> DataFrame:
+    """The windows that ``pack_documents`` planned, one row each: sequence_id, n_ids and ids.
+
+    ``ids`` holds the window's ids one after the other, 4 bytes each, lowest first; a window that no
+    piece could fill up is shorter than the others.
+    """
+    return pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_ids"), F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids")
+    )
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into windows of 2048 ids, each document ended by id 1."""
     packed = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer=default_tokenizer(), end_id=1)
-    return packed.withColumn("length", F.col("length").cast("long"))
+    return packed.select(
+        "doc_id", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )
