@@ -13,7 +13,7 @@ def corpus():
     rows = [(i, text(chance.choice([1, 2, 12, 40, 150])), f"s{i % 3}") for i in range(60)]
     rows += [(100 + i, long if i % 2 else long.replace(words[0], "X", 3), "s0") for i in range(5)]
     rows += [(200 + i, f"{text(20)} {passage}\n{text(20)}", "s1") for i in range(6)]
-    rows += [(300, None, None), (301, "", "s1"), (302, "  \n ", "s2"), (None, passage, "s0"), (303, passage, None)]
+    rows += [(300, None, None), (301, "", "s1"), (302, "  \n ", "s2"), (304, "a<|endoftext|>b", "s2"), (None, passage, "s0"), (303, passage, None)]
     return rows + [rows[0]]
 
 

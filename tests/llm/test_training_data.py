@@ -22,7 +22,6 @@ from tickflow.llm.words import word_hashes
 
 def encoded(text, end):
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
