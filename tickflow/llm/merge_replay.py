@@ -20,7 +20,7 @@ from tickflow.tables import read_table
 #: The file of the default vocabulary's ranks in the folder that TOKENIZER_DIR names.
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 #: Bytes of words that are merged together, for bounded memory.
-REPLAY_BYTES = 1_000_000
+REPLAY_BYTES = 300_000
 
 
 def default_ranks() -> str:

@@ -103,7 +103,7 @@ class PieceEncoder:
     pieces and words are forgotten and encoded anew.
     """
 
-    def __init__(self, word_ids: WordIds, max_known: int = 900_000):
+    def __init__(self, word_ids: WordIds, max_known: int = 450_000):
         self._word_ids, self._max = word_ids, max_known
         self._pieces, self._words = _Pieces(), Numbers()
 
@@ -203,7 +203,7 @@ def encoder(path: str, literal: bool = False) -> LibraryEncoder:
     return LibraryEncoder(path, literal)
 
 
-def text_blocks(texts: list[str], max_chars: int = 4_000_000):
+def text_blocks(texts: list[str], max_chars: int = 1_500_000):
     """Slices of a list of texts with about ``max_chars`` characters each, for bounded memory."""
     start = size = 0
     for i, text in enumerate(texts):
