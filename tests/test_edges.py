@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tickflow.functions.calendar import weekday_for_publication_id
 from tickflow.functions.parsing import csv_field_count, encode_csv_line
 from tickflow.sources.tick_csv import scan_ticks_with_source
-from tickflow.streaming.jobs import incremental_tick_load, read_incremental_table
+from tickflow.sinks.tick_table import read_tick_table
+from tickflow.streaming.jobs import incremental_tick_load
 
 HEADER = "Comm,Contract_Type,Mth_Code,Year,Strike,Trade_Date,Log_Time,Price,Msg_Code,Volume\n"
 ROW = "KX,F,H,2025,0,2025-03-14,84501,101.15,,5\n"
@@ -38,4 +39,4 @@ def test_old_files_load_and_streams_keep_their_rows(spark, tmp):
         incremental_tick_load(
             spark, f"{tmp}/in", f"{tmp}/table", f"{tmp}/bad", f"{tmp}/checkpoint-{stream}", max_files_per_trigger=1
         ).awaitTermination()
-    assert read_incremental_table(spark, f"{tmp}/table").count() == 4
+    assert read_tick_table(spark, f"{tmp}/table").count() == 4

@@ -88,7 +88,6 @@ def test_all_writers_share_one_table(spark, tmp):
     tick_table.replace_trade_day(spark, path, only.limit(0), day)
     assert tick_table.read_tick_table(spark, path).count() == n - 1
     assert tick_table.read_tick_table(spark, path, day, day).count() == 0
-    assert jobs.read_incremental_table(spark, path).count() == n - 1
 
 
 def test_replace_trade_day(spark, tmp):
@@ -98,8 +97,12 @@ def test_replace_trade_day(spark, tmp):
     day = dt.date(2025, 3, 1)
     fresh = spark.createDataFrame([("ZZ", "F", "H", 2025, 0.0, day, 1, 1.0, None, 7)], TICK_SCHEMA)
     for attempt in range(2):
-        staging = f"{tmp}/staging{attempt}" if attempt else None  # the first run stages in the checkpoint folder
-        tick_table.replace_trade_day(spark, path, fresh, day, staging)
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", ("static", "dynamic")[attempt])
+        try:
+            tick_table.replace_trade_day(spark, path, fresh, day)
+            tick_table.compact_months(spark, path, [202503])
+        finally:
+            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
         back = tick_table.read_tick_table(spark, path)
         assert back.where(F.col("Trade_Date") == day).select("Comm").collect() == [("ZZ",)]
         assert back.where(F.col("Trade_Date") != day).count() == df.where(F.col("Trade_Date") != day).count()

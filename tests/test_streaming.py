@@ -1,6 +1,7 @@
 import os
 
 from tickflow.schema import HEADER_LINE
+from tickflow.sinks.tick_table import read_tick_table
 from tickflow.streaming import jobs
 
 
@@ -24,17 +25,16 @@ def test_incremental_load_loads_each_file_once(spark, tmp):
         q.awaitTermination()
 
     run()
-    assert jobs.read_incremental_table(spark, f"{out}/table").count() == 3
+    assert read_tick_table(spark, f"{out}/table").count() == 3
     run()  # nothing new: nothing loaded again
-    assert jobs.read_incremental_table(spark, f"{out}/table").count() == 3
+    assert read_tick_table(spark, f"{out}/table").count() == 3
     _file(root, "20250317", "c.csv", ["KX,P,H,2025,50,2025-03-17,4,2.0,A,5"])
     run()
-    table = jobs.read_incremental_table(spark, f"{out}/table")
+    table = read_tick_table(spark, f"{out}/table")
     assert table.count() == 4
     assert {r.trade_month for r in table.collect()} == {202503}
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
     # The general table reader reads the incrementally loaded table too, pruning by month.
-    from tickflow.sinks.tick_table import read_tick_table
     import datetime as dt
 
     assert read_tick_table(spark, f"{out}/table", dt.date(2025, 3, 14), dt.date(2025, 3, 14)).count() == 1

@@ -2,7 +2,8 @@
 
 Layout: ``<path>/trade_month=YYYYMM/load_batch=<load>/part-*.parquet``; rows with a NULL Trade_Date
 live in the NULL partition.  Every load, whether an append, a stream's batch, a reload or a compaction,
-has a ``load_batch`` of its own, so all of them can write to one table.  Each load is cut into ranges of (Trade_Date, Comm, Contract_Type)
+writes folders of its own and then publishes them (see ``versions``): readers see a load, or a month
+that replaces another, in one step.  Each load is cut into ranges of (Trade_Date, Comm, Contract_Type)
 and sorted by them, so month filters prune folders and Parquet min/max statistics skip files for day
 and commodity filters.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from tickflow.functions.calendar import trade_month
 from tickflow.operators.ticks import with_trade_month
 from tickflow.schema import PARTITION_COLUMN, SORT_KEY, TABLE_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
-from tickflow.session import remove_tree, scratch_path
+from tickflow.sinks.versions import current_version, publish, written_folders
 
 LOAD_BATCH_COLUMN = "load_batch"
 TABLE_SCHEMA = T.StructType(TICK_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.IntegerType(), True)])
@@ -45,21 +46,60 @@ def sorted_for_table(df: DataFrame, partitions: int | None = None) -> DataFrame:
 def write_tick_table(
     df: DataFrame, path: str, mode: str = "append", partitions: int | None = None
 ) -> None:
-    """Append (by default) tick rows to the table at ``path``; nothing is deduplicated."""
-    rows = sorted_for_table(df, partitions).withColumn(LOAD_BATCH_COLUMN, F.lit(_new_load()))
-    rows.write.mode(mode).partitionBy(PARTITION_COLUMN, LOAD_BATCH_COLUMN).parquet(path)
+    """Append (by default) tick rows to the table at ``path``; nothing is deduplicated.
+
+    With ``mode="overwrite"`` they take the place of all its rows.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"mode must be append or overwrite, not {mode}")
+    spark = df.sparkSession
+    old = _folders(spark, path) if mode == "overwrite" and current_version(spark, path) else []
+    publish(spark, path, _write_load(sorted_for_table(df, partitions), path), old)
+
+
+def _write_load(rows: DataFrame, path: str) -> list[str]:
+    """Write arranged rows as a load that no reader sees yet; returns its folders."""
+    load = f"load-{uuid.uuid4().hex}"
+    rows.withColumn(LOAD_BATCH_COLUMN, F.lit(load)).write.mode("append").partitionBy(
+        PARTITION_COLUMN, LOAD_BATCH_COLUMN
+    ).parquet(path)
+    return load_folders(rows.sparkSession, path, load)
+
+
+def load_folders(spark: SparkSession, path: str, load: str) -> list[str]:
+    """The month folders that a load has written."""
+    return written_folders(spark, path, f"{PARTITION_COLUMN}=*/{LOAD_BATCH_COLUMN}={load}")
+
+
+def append_stream_batch(rows: DataFrame, path: str, stream: str, batch: int) -> None:
+    """Append a stream's batch of rows with trade_month; one that was published before is left out."""
+    spark = rows.sparkSession
+    if not has_stream_batch(spark, path, stream, batch):
+        publish(spark, path, _write_load(arrange_for_table(rows), path), stream=(stream, batch))
 
 
-def _new_load() -> str:
-    return f"load-{uuid.uuid4().hex}"
+def has_stream_batch(spark: SparkSession, path: str, stream: str, batch: int) -> bool:
+    """Whether the table already holds this batch of the stream."""
+    version = current_version(spark, path)
+    return version is not None and version.streams.get(stream, -1) >= batch
 
 
-def _replace_month(staged: DataFrame, path: str, month: int, partitions: int | None = None) -> None:
-    """Put the staged rows of ``month`` in place of all its loads; without rows the month is empty."""
-    rows = sorted_for_table(staged.where(F.col(PARTITION_COLUMN) == month), partitions).drop(PARTITION_COLUMN)
-    rows.withColumn(LOAD_BATCH_COLUMN, F.lit(_new_load())).write.mode("overwrite").partitionBy(
-        LOAD_BATCH_COLUMN
-    ).parquet(f"{path}/{PARTITION_COLUMN}={month}")
+def _month(folder: str) -> int | None:
+    value = folder.split("/")[0].split("=")[1]
+    return int(value) if value.isdigit() else None
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no tick table was published at {path}")
+    return list(version.folders)
+
+
+def _read(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(*(f"{path}/{folder}" for folder in folders))
 
 
 def read_tick_table(
@@ -67,73 +107,52 @@ def read_tick_table(
 ) -> DataFrame:
     """The table's rows, optionally only those with start <= Trade_Date <= end.
 
-    A date window also bounds ``trade_month``, so only the month folders it touches are listed
-    and read (partition pruning); the date filter itself is pushed to the Parquet scan.
+    A date window reads only the month folders it touches; the date filter itself is pushed to the
+    Parquet scan.  The result stays the same while others change the table.
     """
-    df = spark.read.schema(TABLE_SCHEMA).parquet(path)
+    low, high = month_of(start) if start else 0, month_of(end) if end else 999912
+    windowed = start is not None or end is not None
+    folders = [f for f in _folders(spark, path) if not windowed or low <= (_month(f) or -1) <= high]
+    df = _read(spark, path, folders)
     if start is not None:
-        df = df.where(F.col(PARTITION_COLUMN) >= start.year * 100 + start.month).where(F.col("Trade_Date") >= F.lit(start))
+        df = df.where(F.col(PARTITION_COLUMN) >= low).where(F.col("Trade_Date") >= F.lit(start))
     if end is not None:
-        df = df.where(F.col(PARTITION_COLUMN) <= end.year * 100 + end.month).where(F.col("Trade_Date") <= F.lit(end))
+        df = df.where(F.col(PARTITION_COLUMN) <= high).where(F.col("Trade_Date") <= F.lit(end))
     return df.select(*TABLE_COLUMNS)
 
 
-def replace_trade_day(
-    spark: SparkSession, path: str, fresh: DataFrame, day: dt.date, staging_path: str | None = None
-) -> None:
+def replace_trade_day(spark: SparkSession, path: str, fresh: DataFrame, day: dt.date) -> None:
     """Replace the rows of trade day ``day`` with the ``fresh`` rows dated ``day``.
 
-    Only the month partition of ``day`` is rewritten: its other days are copied unchanged into a
-    staged partition together with the fresh rows, and the staged month then overwrites the old one.
-    Without fresh rows the day is gone afterwards.  While the month is being overwritten, readers can
-    miss its rows; if the job stops there, the staged month is still whole.  ``staging_path`` must be a new location; by default a new folder under the
-    session's ``spark.checkpoint.dir`` is used and removed afterwards.
+    Only the month of ``day`` is written anew, from its other days and the fresh rows, and takes the
+    place of the old one in one step.  Without fresh rows the day is gone afterwards.
     """
-    made_here = staging_path is None
-    if made_here:
-        staging_path = scratch_path(spark, "reload-staging")
-    month = day.year * 100 + day.month
-    current = spark.read.schema(TABLE_SCHEMA).parquet(path).where(F.col(PARTITION_COLUMN) == month)
+    old = [folder for folder in _folders(spark, path) if _month(folder) == month_of(day)]
+    current = _read(spark, path, old).select(*TICK_COLUMNS)
     kept = current.where(F.col("Trade_Date").isNull() | (F.col("Trade_Date") != F.lit(day)))
-    new_rows = fresh.select(*TICK_COLUMNS).where(F.col("Trade_Date") == F.lit(day))
-    write_tick_table(kept.select(*TICK_COLUMNS).unionByName(new_rows), staging_path, mode="overwrite")
-    _replace_month(spark.read.schema(TABLE_SCHEMA).parquet(staging_path), path, month)
-    if made_here:
-        remove_tree(spark, staging_path)
-
-
-def compact_months(
-    spark: SparkSession,
-    path: str,
-    months: list[int],
-    partitions: int | None = None,
-    staging_path: str | None = None,
-) -> None:
-    """Rewrite the given month partitions into fewer, larger sorted files; their rows are unchanged.
+    new = fresh.select(*TICK_COLUMNS).where(F.col("Trade_Date") == F.lit(day))
+    publish(spark, path, _write_load(sorted_for_table(kept.unionByName(new)), path), old)
+
+
+def compact_months(spark: SparkSession, path: str, months: list[int], partitions: int | None = None) -> None:
+    """Rewrite the given months into fewer, larger sorted files; their rows are unchanged.
 
-    The months are copied to a staging location with the table's arrangement, and each then overwrites
-    its old files, as in :func:`replace_trade_day`.  ``partitions`` bounds the
-    number of files per month (default: let adaptive execution size them).
+    All months are read, sorted and written once and then take the place of the old ones in one step.
+    ``partitions`` bounds the number of files (default: let adaptive execution size them).
     """
-    if not months:
-        return
-    made_here = staging_path is None
-    if made_here:
-        staging_path = scratch_path(spark, "compact-staging")
-    current = spark.read.schema(TABLE_SCHEMA).parquet(path).where(F.col(PARTITION_COLUMN).isin(months))
-    write_tick_table(current.select(*TICK_COLUMNS), staging_path, mode="overwrite", partitions=partitions)
-    staged = spark.read.schema(TABLE_SCHEMA).parquet(staging_path)
-    for month in months:
-        _replace_month(staged, path, month, partitions)
-    if made_here:
-        remove_tree(spark, staging_path)
+    old = [folder for folder in _folders(spark, path) if _month(folder) in months]
+    if old:
+        publish(spark, path, _write_load(sorted_for_table(_read(spark, path, old), partitions), path), old)
 
 
 def partition_files(spark: SparkSession, path: str) -> DataFrame:
-    """Data files per month partition of the table: trade_month, n_files, n_bytes."""
+    """Data files per month of the table: trade_month, n_files, n_bytes."""
+    folders = _folders(spark, path)
+    if not folders:
+        return spark.createDataFrame([], f"{PARTITION_COLUMN} int, n_files bigint, n_bytes bigint")
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option(
         "recursiveFileLookup", "true"
-    ).load(path).select("path", "length")
+    ).load([f"{path}/{folder}" for folder in folders]).select("path", "length")
     month = F.regexp_extract("path", r"/trade_month=([^/]+)/", 1)
     return listing.groupBy(
         F.when(month == "__HIVE_DEFAULT_PARTITION__", None).otherwise(month).cast("int").alias(PARTITION_COLUMN)
@@ -152,6 +171,9 @@ __all__ = [
     "replace_trade_day",
     "arrange_for_table",
     "compact_months",
+    "append_stream_batch",
+    "has_stream_batch",
+    "load_folders",
     "partition_files",
     "sorted_for_table",
     "trade_month",

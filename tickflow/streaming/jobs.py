@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.functions.parsing import scan_read_options
 from tickflow.operators.acquisition_log import LEDGER_COLUMNS, active_types_table
 from tickflow.operators.ticks import missing_required, with_trade_month
-from tickflow.schema import DEFAULT_DATE_FORMAT, PARTITION_COLUMN, TABLE_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
-from tickflow.sinks.tick_table import LOAD_BATCH_COLUMN, arrange_for_table
+from tickflow.schema import DEFAULT_DATE_FORMAT, TABLE_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
+from tickflow.sinks.tick_table import LOAD_BATCH_COLUMN, append_stream_batch, has_stream_batch
 from tickflow.streaming.changes import changes_writer, latest_values
 
 
@@ -128,25 +128,20 @@ def day_status_result(spark: SparkSession, result_path: str, file_types: DataFra
 
 def _load_batch(table_path: str, quarantine_path: str, stream: str):
     def load(batch: DataFrame, batch_id: int) -> None:
-        flagged = missing_required(batch).withColumn(LOAD_BATCH_COLUMN, F.lit(f"{stream}-{batch_id}"))
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        if has_stream_batch(batch.sparkSession, table_path, stream, batch_id):
+            return  # The batch was published before the stream could note it.
+        flagged = missing_required(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid = with_trade_month(flagged.where(F.col("valid")))
-            (
-                arrange_for_table(valid.select(*TABLE_COLUMNS, LOAD_BATCH_COLUMN))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PARTITION_COLUMN, LOAD_BATCH_COLUMN)
-                .parquet(table_path)
-            )
             (
                 flagged.where(~F.col("valid"))
-                .select(*TICK_COLUMNS, "missing", LOAD_BATCH_COLUMN)
+                .select(*TICK_COLUMNS, "missing", F.lit(f"{stream}-{batch_id}").alias(LOAD_BATCH_COLUMN))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(LOAD_BATCH_COLUMN)
                 .parquet(quarantine_path)
             )
+            valid = with_trade_month(flagged.where(F.col("valid")))
+            append_stream_batch(valid.select(*TABLE_COLUMNS), table_path, stream, batch_id)
         finally:
             flagged.unpersist()
 
@@ -167,9 +162,9 @@ def incremental_tick_load(
     """Load newly landed tick CSV files as they arrive, each file exactly once.
 
     The file source records in its checkpoint which files each micro-batch took, oldest first;
-    each batch writes its rows under ``load_batch=<stream>-<batch id>`` inside the month partitions with a
-    dynamic partition overwrite, so a batch re-run after a failure replaces its own output instead
-    of appending it twice, and streams with different checkpoints keep apart.  Invalid rows go to the quarantine with their ``missing`` columns.
+    each batch is published in the table in one step together with its number, so a batch that runs
+    again after a failure is not appended twice.  Streams with different checkpoints keep apart.
+    Invalid rows go to the quarantine with their ``missing`` columns.
     """
     stream_id = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
     # Without an age limit, a file that lands long after the others is still loaded.
@@ -179,10 +174,3 @@ def incremental_tick_load(
     ticks = stream.csv(source_glob)
     writer = ticks.writeStream.foreachBatch(_load_batch(table_path, quarantine_path, stream_id))
     return _start(writer, checkpoint, available_now, processing_time).start()
-
-
-def read_incremental_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The incrementally loaded tick table: the ten columns and trade_month."""
-    return spark.read.parquet(table_path).select(
-        *TICK_COLUMNS, F.col(PARTITION_COLUMN).cast("int").alias(PARTITION_COLUMN)
-    )
