@@ -105,3 +105,33 @@ def test_oversized_member_is_rejected_alone(spark, tmp):
     assert not rows["big.csv"].ok and "too large" in rows["big.csv"].error
     assert rows["small.csv"].ok
     assert not os.path.exists(f"{tmp}/store/landing/o.example.invalid/big.csv")
+
+
+def test_repeated_member_names_give_one_receipt_each(spark, tmp):
+    import warnings
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf, warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        zf.writestr("a.csv", b"first")
+        zf.writestr("a.csv", b"second")
+    served = spark.createDataFrame(
+        [(1, dt.date(2025, 3, 14), "o", buf.getvalue())], "archive_id long, trade_date date, host string, content binary"
+    )
+    receipts = land_archive_members(spark, served, f"{tmp}/store", f"{tmp}/receipts").collect()
+    assert sorted((r.n_bytes, r.stored, r.collides) for r in receipts) == [(5, False, False), (6, True, False)]
+    with open(f"{tmp}/store/landing/o/a.csv", "rb") as f:
+        assert f.read() == b"second"
+
+
+def test_a_damaged_member_leaves_its_path_to_an_earlier_one(spark, tmp):
+    damaged = bytearray(_zip({"a.csv": b"some ticks"}))
+    damaged[damaged.index(b"some")] ^= 1
+    served = spark.createDataFrame(
+        [(1, dt.date(2025, 3, 13), "o", _zip({"a.csv": b"intact"})), (2, dt.date(2025, 3, 14), "o", bytes(damaged))],
+        "archive_id long, trade_date date, host string, content binary",
+    )
+    receipts = {r.archive_id: r for r in land_archive_members(spark, served, f"{tmp}/store", f"{tmp}/receipts").collect()}
+    assert receipts[1].stored and not receipts[2].ok and receipts[2].failed_stage == "extract"
+    with open(f"{tmp}/store/landing/o/a.csv", "rb") as f:
+        assert f.read() == b"intact"

@@ -31,8 +31,8 @@ def minute_price_bars(lines: DataFrame, date_format: str = DEFAULT_DATE_FORMAT)
     ticks = (
         lines.where("line_no > 1")
         .join(copies.select("source_file"), "source_file", "left_anti")
-        .select("source_file", "line_no", tick.alias("tick"))
-        .select("source_file", "line_no", "tick.*")
+        # Generated rows bind the parsed line once, however many columns the filters look at.
+        .select("source_file", "line_no", F.inline(F.array(tick)))
         .dropna(subset=REQUIRED_COLUMNS)
         .where(_finite("Price") & _finite("Strike"))
         .where("Log_Time between 0 and 235959 and Log_Time % 100 < 60 and Log_Time div 100 % 100 < 60")
