@@ -30,11 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take 200-byte strings that an earlier document has too out of the texts; drop texts left blank."""
-    left = remove_repeated_bytes(docs, window=200, keep=tuple(docs.columns))
-    return _with_text(docs, left.withColumn("__text", F.when(F.size("removed_spans") == 0, F.col("text")).otherwise(
-        # A cut can leave part of a character at either edge; those bytes go too.
-        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    )))
+    left = remove_repeated_bytes(docs, window=200, keep=tuple(docs.columns), whole_characters=True)
+    changed = F.size("removed_spans") > 0
+    return _with_text(docs, left.withColumn("__text", F.when(changed, F.col("kept").cast("string")).otherwise(F.col("text"))))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

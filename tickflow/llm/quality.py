@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +13,17 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.common import checkpointed, map_batches, text_bytes
+from tickflow.llm.common import checkpointed, map_batches, shuffle_partitions, text_bytes
 from tickflow.tables import read_table
 
 #: Length of a word vector.
 WIDTH = 48
 #: Words on either side whose index vectors make up a word's vector.
 CONTEXT = 2
+#: Words as frequent as one in this many have a vector of their own; the others share those of their shapes.
+VOCABULARY = 100_000
+#: Rows whose sums go through Spark together.
+SLICE = 256
 #: Letters, digits and their case, for words that the vocabulary lacks.
 SHAPES = bytes(
     65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b >= 128 else 48 if 48 <= b <= 57 else b for b in range(256)
@@ -37,9 +43,9 @@ class Vocabulary(dict):
         return Vocabulary, (self.words, self.shape_rows)
 
     def __missing__(self, word: bytes) -> int:
-        shape = RUNS.sub(rb"\1", word[:200].translate(SHAPES)) if len(word) > 1 else word.translate(SHAPES)
-        row = len(self.words) + int.from_bytes(shape[:12], "little") % 1_000_003 % self.shape_rows
-        if len(self) < self.rows + 500_000:
+        shape = RUNS.sub(rb"\1", word.translate(SHAPES)) if len(word) > 1 else word.translate(SHAPES)
+        row = len(self.words) + crc32(shape) % self.shape_rows
+        if len(self) < len(self.words) + 100_000 and len(word) < 100:
             self[word] = row
         return row
 
@@ -51,16 +57,24 @@ class Vocabulary(dict):
 def index_vectors(rows: int, seed: int = 0) -> np.ndarray:
     """Sparse random vectors of a few ones and minus ones, nearly orthogonal to each other."""
     random = np.random.default_rng(seed)
-    return random.choice(np.array([-1, 0, 1], np.float32), (rows, WIDTH), p=[0.1, 0.8, 0.1])
+    return random.choice(np.array([-1, 0, 1], np.int32), (rows, WIDTH), p=[0.1, 0.8, 0.1])
 
 
-def context_sums(numbers: np.ndarray, index: np.ndarray, sums: np.ndarray) -> None:
-    """Add to each word's row the index vectors of itself and its neighbours."""
-    around = index[numbers].copy()
+def context_sums(documents: list[np.ndarray], index: np.ndarray, sums: np.ndarray) -> None:
+    """Add to each word's row the index vectors of itself and its neighbours in the same document.
+
+    The last row of ``index`` is zero; it stands between documents.
+    """
+    gap = np.full(CONTEXT, len(index) - 1)
+    numbers = np.concatenate([part for numbers in documents for part in (numbers, gap)])
+    own = index[numbers]
+    around = own.copy()
     for distance in range(1, CONTEXT + 1):
-        around[distance:] += index[numbers[:-distance]]
-        around[:-distance] += index[numbers[distance:]]
-    np.add.at(sums, numbers, around)
+        around[distance:] += own[:-distance]
+        around[:-distance] += own[distance:]
+    order = np.argsort(numbers, kind="stable")
+    rows, starts = np.unique(numbers[order], return_index=True)
+    sums[rows] += np.add.reduceat(around[order], starts)
 
 
 def pooled(numbers: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -137,15 +151,84 @@ class QualityModel:
         )
 
 
-def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, *, max_rows: int = 6_000, max_words: int = 20_000, seed: int = 0
-) -> QualityModel:
+def frequent_words(docs: DataFrame, *, text: str = "text") -> list[bytes]:
+    """The words that make up at least one part in ``VOCABULARY`` of all documents' words, five times at least."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            columns = [pa.array([None, *counts], pa.binary()), pa.array([counts.total(), *counts.values()], pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names=["word", "n"])
+
+        counts: Counter = Counter()
+        for batch in batches:
+            for words in text_bytes(batch.column(0)):
+                counts.update(words.split())
+                if len(counts) > 200_000:
+                    yield flush()
+                    counts.clear()
+        yield flush()
+
+    counts = map_batches(docs.select(F.col(text).cast("string")), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # The row without a word counts them all and so comes first; no more than VOCABULARY words can pass.
+    total, *top = counts.orderBy(F.desc("n"), F.col("word").asc_nulls_first()).limit(VOCABULARY + 1).collect() or [None]
+    return [bytes(row.word) for row in top if row.n >= 5 and row.n * VOCABULARY >= total.n]
+
+
+def word_vectors(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", seed: int = 0) -> np.ndarray:
+    """A vector of length 1 for each row of the vocabulary, from the contexts of its words in all documents.
+
+    Tasks add up their own documents; their sums are then added slice by slice, each read as a stream.
+    """
+    index = np.concatenate([index_vectors(vocabulary.rows, seed), np.zeros((1, WIDTH), np.int32)])
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, index))
+    schema = "slice int, sums binary"
+
+    def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, vectors = shared.value
+        sums, waiting, size = np.zeros(vectors.shape, np.int32), [], 0
+        for batch in batches:
+            for words in text_bytes(batch.column(0)):
+                waiting.append(known.row_numbers(words))
+                size += len(waiting[-1])
+                if size > 50_000:
+                    context_sums(waiting, vectors, sums)
+                    waiting, size = [], 0
+        if waiting:
+            context_sums(waiting, vectors, sums)
+        for start in range(0, len(sums), SLICE):
+            if sums[start : start + SLICE].any():
+                yield _slice(start, sums[start : start + SLICE])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                totals[start] = totals.get(start, 0) + np.frombuffer(sums, np.int64)
+        for start, sums in totals.items():
+            yield _slice(start, sums)
+
+    parts = map_batches(docs.select(F.col(text).cast("string")), sum_contexts, schema)
+    parts = map_batches(parts.repartition(shuffle_partitions(docs.sparkSession), "slice"), add_up, schema)
+    vectors = np.zeros((len(index), WIDTH))
+    for row in parts.toLocalIterator():
+        some = np.frombuffer(row.sums, np.int64).reshape(-1, WIDTH)
+        vectors[row.slice : row.slice + len(some)] = some
+    shared.unpersist()
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6))[:-1].astype(np.float32)
+
+
+def _slice(start: int, sums: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([start], pa.int32()), pa.array([sums.astype(np.int64).tobytes()], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["slice", "sums"])
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, *, max_rows: int = 6_000, seed: int = 0) -> QualityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1).
 
-    At most about ``max_rows`` labelled documents, chosen by a hash of their id, are used; word
-    vectors are learned from their whole texts for their ``max_words`` most frequent words.  Rows
-    with a null id or label are left out, of repeated labels the larger counts, and without any label
-    the model scores every text 0.5.
+    Words are counted and their vectors learned over all of ``docs``; the network is trained on about
+    ``max_rows`` labelled documents at most, chosen by a hash of their id.  Rows with a null id or
+    label are left out, of repeated labels the larger counts, and without any label the model scores
+    every text 0.5.
     """
     known = labels.where("doc_id is not null and quality is not null")
     share = max_rows / max(1, known.count())
@@ -154,23 +237,8 @@ def fit_quality_model(
     # The chosen labels are bounded by max_rows, so they can go to every executor.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
     sample = checkpointed(rows).repartition(4)
-    words = F.explode(F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+")).alias("word")
-    frequent = sample.select(words).where("word != ''").groupBy("word").count().where("count >= 5")
-    top = frequent.orderBy(F.desc("count"), "word").limit(max_words).collect()
-    vocabulary = Vocabulary([row["word"].encode() for row in top])
-    index = index_vectors(vocabulary.rows, seed)
-
-    def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(index)
-        for batch in batches:
-            for text in text_bytes(batch.column("text")):
-                context_sums(vocabulary.row_numbers(text), index, sums)
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], names=["sums"])
-
-    parts = map_batches(sample, sum_contexts, "sums binary").collect()
-    vectors = sum((np.frombuffer(p["sums"], np.float32) for p in parts), np.zeros(index.size, np.float32))
-    vectors = vectors.reshape(index.shape)
-    vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+    vocabulary = Vocabulary(frequent_words(docs))
+    vectors = word_vectors(docs, vocabulary, seed=seed)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,13 +265,17 @@ def with_quality_score(
     kept = [c for c in (docs.columns if keep is None else keep) if c != column]
     schema = docs.select(*kept).schema.add(column, "double")
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    # A text that is kept anyway goes to Python once.
+    own = text in kept and docs.schema[text].dataType.simpleString() == "string"
+    sent = docs.select(*kept) if own else docs.select(*kept, F.col(text).cast("string").alias("__text"))
+    place = kept.index(text) if own else len(kept)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(shared.value.scores(text_bytes(batch.column(batch.num_columns - 1))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], names=[*kept, column])
+            scores = pa.array(shared.value.scores(text_bytes(batch.column(place))))
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], scores], names=[*kept, column])
 
-    return map_batches(docs.select(*kept, F.col(text).cast("string").alias("__text")), score, schema)
+    return map_batches(sent, score, schema)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ from tickflow.llm.common import grouped_ranges, id_array, shuffle_partitions, te
 from tickflow.llm.words import mixed
 from tickflow.session import ship_package
 
-_LOW = np.uint64((1 << 48) - 1)
+#: A key holds the number of an anchor's bucket above so many bits of its hash.
+_BUCKET = np.uint64(40)
+_LOW = np.uint64((1 << 40) - 1)
 #: An odd multiplier for each power of two.
 _MIX = np.random.default_rng(7).integers(1, 2**63, 63, dtype=np.uint64) | np.uint64(1)
 #: Symbols that are hashed together; bounds a task's memory, though a longer document stays whole.
@@ -117,8 +119,8 @@ class _Chunk:
         start, end = start[real], end[real]
         doc = np.searchsorted(offsets + sizes, start, "right")
         found = hashes[at[start]]
-        bucket = (found >> np.uint64(48)) % np.uint64(self.buckets)
-        return doc + first, start - offsets[doc], end - offsets[doc], bucket << np.uint64(48) | found & _LOW
+        bucket = (found >> _BUCKET) % np.uint64(self.buckets)
+        return doc + first, start - offsets[doc], end - offsets[doc], bucket << _BUCKET | found & _LOW
 
     def shared(self, others: list[tuple[int, bytes]]) -> np.ndarray:
         """Which runs have an anchor that another document has: in this chunk, or as buckets report."""
@@ -128,7 +130,7 @@ class _Chunk:
         first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
         last = np.append(first[1:], len(key)) - 1
         reported = np.sort(np.concatenate(
-            [np.zeros(0, np.uint64), *(np.uint64(b << 48) | unpacked(data) for b, data in others)]
+            [np.zeros(0, np.uint64), *(np.uint64(b) << _BUCKET | unpacked(data) for b, data in others)]
         ))
         found = np.empty(len(key), bool)
         found[order] = np.repeat((doc[first] != doc[last]) | holds(reported, key[first]), last - first + 1)
@@ -144,7 +146,7 @@ class _Chunk:
         buffer = self.buffer
         for row, start, stop, bucket in zip(
             rows.tolist(), (begin * width).tolist(), ((end + window - 1) * width).tolist(),
-            (self.key[rows] >> np.uint64(48)).tolist(),
+            (self.key[rows] >> _BUCKET).tolist(),
         ):
             some = found.get(bucket)
             if some is None:
@@ -166,13 +168,13 @@ def holds(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """The low 48 bits of each value."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    """The low 40 bits of each value."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(data) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
     return wide.reshape(-1).view("<u8")
 
 
@@ -204,12 +206,12 @@ def without_repeats(
     total = rows.agg(F.coalesce(F.sum(F.octet_length("__text")), F.lit(0))).first()[0]
     chunks = int(max(total // chunk_bytes + 1, min(shuffle_partitions(docs.sparkSession), total // 1_000_000 + 1)))
     buckets = chunks
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("__id", F.octet_length("__text")), F.lit(chunks)).cast("int"))
+    dealt = rows.withColumn("__chunk", F.pmod(F.xxhash64("__id", F.octet_length("__text")), F.lit(chunks)).cast("int"))
 
     def send_anchors(table: pa.Table) -> pa.Table:
         keys = np.unique(_Chunk(table, kind, buckets).key)
-        cuts = np.searchsorted(keys >> np.uint64(48), np.arange(buckets + 1))
-        chunk = table["chunk"][0].as_py()
+        cuts = np.searchsorted(keys >> _BUCKET, np.arange(buckets + 1))
+        chunk = table["__chunk"][0].as_py()
         return _messages(
             [(chunk, b, 0, packed(keys[cuts[b] : cuts[b + 1]]), None) for b in range(buckets) if cuts[b] < cuts[b + 1]]
         )
@@ -231,7 +233,7 @@ def without_repeats(
         rows = []
         for bucket, some in chunk.segments(reported(messages, 0)).items():
             ids = chunk.ids[chunk.doc[[runs[0] for _, runs in some]]]
-            rows.append((table["chunk"][0].as_py(), bucket, 0, encode([s for s, _ in some]), ids.tobytes()))
+            rows.append((table["__chunk"][0].as_py(), bucket, 0, encode([s for s, _ in some]), ids.tobytes()))
         return _messages(rows)
 
     def answer(table: pa.Table) -> pa.Table:
@@ -278,7 +280,7 @@ def without_repeats(
             result = result.append_column(name, pa.array(values, form))
         return result
 
-    by_chunk = dealt.groupBy("chunk")
+    by_chunk = dealt.groupBy("__chunk")
     anchors = by_chunk.applyInArrow(send_anchors, MESSAGE)
     shared = anchors.groupBy("bucket").applyInArrow(report_shared, MESSAGE)
     segments = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(send_segments, MESSAGE)

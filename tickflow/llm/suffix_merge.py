@@ -138,12 +138,23 @@ def earlier_windows(segments: list[Segments], window: int) -> list[np.ndarray]:
     return flags
 
 
-def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def _without_cut_characters(data: np.ndarray, hit: np.ndarray) -> bytes:
+    """The bytes left of a UTF-8 text, without the characters that a hit takes a part of."""
+    character = np.cumsum(data & 0xC0 != 0x80) - 1
+    gone = np.zeros(len(data), bool)
+    gone[character[hit]] = True
+    return data[~gone[character]].tobytes()
+
+
+def remove_repeated_bytes(
+    docs: DataFrame, *, window: int = 50, keep: tuple[str, ...] = ("doc_id",), whole_characters: bool = False
+) -> DataFrame:
     """Take out of each text every byte that a ``window``-byte string of an earlier document covers.
 
     Earlier means a smaller doc_id; overlaps count, and all strings are judged on the texts as given.
     Returns the columns ``keep`` with n_symbols (bytes), removed_spans and kept, the remaining bytes,
-    which can begin or end inside a character.
+    which can begin or end inside a character; with ``whole_characters`` the rest of such a character
+    is left out of kept as well.
 
     Only strings that several documents may share are sorted: each chunk of documents sends them as
     a sorted, front-coded run, and a loser tree merges the runs of all chunks.
@@ -153,7 +164,8 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 50, keep: tuple[str,
     """
     kind = Repeats(
         window, window // 2 - 1, lambda text: np.frombuffer(text, np.uint8), lambda values: _BYTE_HASHES[values],
-        earlier_windows, lambda text, symbols, hit: symbols[~hit].tobytes(),
+        earlier_windows,
+        lambda text, symbols, hit: _without_cut_characters(symbols, hit) if whole_characters else symbols[~hit].tobytes(),
     )
     return without_repeats(docs, kind, front_code, decode_front, list(keep))
 
