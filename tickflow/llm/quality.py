@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.common import checkpointed, map_batches, shuffle_partitions, text_bytes
+from tickflow.llm.common import checkpointed, map_batches, shuffle_partitions, stored, text_bytes
 from tickflow.tables import read_table
 
 #: Length of a word vector.
@@ -57,7 +57,7 @@ class Vocabulary(dict):
 def index_vectors(rows: int, seed: int = 0) -> np.ndarray:
     """Sparse random vectors of a few ones and minus ones, nearly orthogonal to each other."""
     random = np.random.default_rng(seed)
-    return random.choice(np.array([-1, 0, 1], np.int32), (rows, WIDTH), p=[0.1, 0.8, 0.1])
+    return random.choice(np.array([-1, 0, 1], np.int8), (rows, WIDTH), p=[0.1, 0.8, 0.1])
 
 
 def context_sums(documents: list[np.ndarray], index: np.ndarray, sums: np.ndarray) -> None:
@@ -74,7 +74,7 @@ def context_sums(documents: list[np.ndarray], index: np.ndarray, sums: np.ndarra
         around[:-distance] += own[distance:]
     order = np.argsort(numbers, kind="stable")
     rows, starts = np.unique(numbers[order], return_index=True)
-    sums[rows] += np.add.reduceat(around[order], starts)
+    sums[rows] += np.add.reduceat(around[order], starts, dtype=np.int32)
 
 
 def pooled(numbers: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -168,10 +168,13 @@ def frequent_words(docs: DataFrame, *, text: str = "text") -> list[bytes]:
                     counts.clear()
         yield flush()
 
-    counts = map_batches(docs.select(F.col(text).cast("string")), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    # The row without a word counts them all and so comes first; no more than VOCABULARY words can pass.
-    total, *top = counts.orderBy(F.desc("n"), F.col("word").asc_nulls_first()).limit(VOCABULARY + 1).collect() or [None]
-    return [bytes(row.word) for row in top if row.n >= 5 and row.n * VOCABULARY >= total.n]
+    counts = map_batches(docs.select(F.col(text).cast("string")), count, "word binary, n long")
+    # The row without a word counts them all.
+    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n >= 5 or word is null"), "word-counts")
+    total = counts.where("word is null").agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    # At most VOCABULARY words can each make up one part in VOCABULARY.
+    top = counts.where("word is not null").where(F.col("n") * VOCABULARY >= total)
+    return [bytes(row.word) for row in top.orderBy(F.desc("n"), "word").collect()]
 
 
 def word_vectors(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", seed: int = 0) -> np.ndarray:
@@ -179,7 +182,7 @@ def word_vectors(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
 
     Tasks add up their own documents; their sums are then added slice by slice, each read as a stream.
     """
-    index = np.concatenate([index_vectors(vocabulary.rows, seed), np.zeros((1, WIDTH), np.int32)])
+    index = np.concatenate([index_vectors(vocabulary.rows, seed), np.zeros((1, WIDTH), np.int8)])
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, index))
     schema = "slice int, sums binary"
 
