@@ -45,7 +45,7 @@ class Vocabulary(dict):
     def __missing__(self, word: bytes) -> int:
         shape = RUNS.sub(rb"\1", word.translate(SHAPES)) if len(word) > 1 else word.translate(SHAPES)
         row = len(self.words) + crc32(shape) % self.shape_rows
-        if len(self) < len(self.words) + 100_000 and len(word) < 100:
+        if len(self) < len(self.words) + 400_000 and len(word) < 100:
             self[word] = row
         return row
 
