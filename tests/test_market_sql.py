@@ -10,6 +10,7 @@ PAIRS = [
     (market.reanchored_catch_up, market.REANCHORED_CATCH_UP_SQL),
     (market.republished_files, market.REPUBLISHED_FILES_SQL),
     (market.continuous_futures_series, market.CONTINUOUS_FUTURES_SERIES_SQL),
+    (market.commodity_return_correlations, market.COMMODITY_RETURN_CORRELATIONS_SQL),
     (market.option_underlying_prices, market.OPTION_UNDERLYING_PRICES_SQL),
 ]
 

@@ -18,17 +18,16 @@ def _finite(value: str) -> Column:
     return F.abs(F.col(value)) < float("inf")
 
 
-def minute_price_bars(lines: DataFrame, date_format: str = DEFAULT_DATE_FORMAT) -> DataFrame:
-    """Open, high, low, close, volume and ticks per contract and minute.
+def timed_ticks(lines: DataFrame, date_format: str = DEFAULT_DATE_FORMAT) -> DataFrame:
+    """Valid ticks with a real time of day, with their source_file, line_no and minute.
 
     ``lines`` holds the files' physical lines (source_file, line_no, line_text), which give ticks
-    of the same second their order.  Invalid ticks and ticks without a real time of day are left
-    out, and of files with identical lines only the first by name counts.
+    of the same second their order.  Of files with identical lines only the first by name counts.
     """
     copies = duplicate_landed_files(lines).where("source_file <> group_file")
     options = {k: v for k, v in scan_read_options(date_format).items() if k != "header"}
     tick = F.from_csv(F.regexp_replace("line_text", "\r$", ""), TICK_DDL, options)
-    ticks = (
+    return (
         lines.where("line_no > 1")
         .join(copies.select("source_file"), "source_file", "left_anti")
         # Generated rows bind the parsed line once, however many columns the filters look at.
@@ -38,8 +37,12 @@ def minute_price_bars(lines: DataFrame, date_format: str = DEFAULT_DATE_FORMAT)
         .where("Log_Time between 0 and 235959 and Log_Time % 100 < 60 and Log_Time div 100 % 100 < 60")
         .withColumn("minute", F.expr("cast(Log_Time div 100 as int)"))
     )
+
+
+def minute_price_bars(lines: DataFrame, date_format: str = DEFAULT_DATE_FORMAT) -> DataFrame:
+    """Open, high, low, close, volume and ticks per contract and minute (see :func:`timed_ticks`)."""
     order = F.struct("Log_Time", "source_file", "line_no")
-    return ticks.groupBy(*BAR_KEY).agg(
+    return timed_ticks(lines, date_format).groupBy(*BAR_KEY).agg(
         F.min_by("Price", order).alias("open"),
         F.max("Price").alias("high"),
         F.min("Price").alias("low"),

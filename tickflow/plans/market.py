@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import planning, prices, publisher
+from tickflow.operators import planning, price_checks, prices, publisher, risk
 from tickflow.tables import read_table
 
 LANDED_TICK_FILES = r"^landing/tickdata/[^/]+/[^/]+\.csv$"
@@ -54,6 +54,22 @@ def option_underlying_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.option_underlying_prices(read_table(spark, tables_dir, "tick_records"))
 
 
+def suspect_price_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Futures ticks of the landed files priced far from the ticks around them."""
+    lines = read_table(spark, tables_dir, "tick_lines")
+    return price_checks.suspect_price_ticks(lines.where(F.col("source_file").rlike(LANDED_TICK_FILES)))
+
+
+def commodity_return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the daily futures returns of every two commodities."""
+    return risk.commodity_return_correlations(continuous_futures_series(spark, tables_dir))
+
+
+def option_implied_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Implied volatility per option contract and day."""
+    return risk.option_implied_volatility(option_underlying_prices(spark, tables_dir))
+
+
 _NUMBERED = r"""
 SELECT *, regexp_extract(url, '(?s)^(.*)/[0-9]+/[^/]+\z', 1) AS origin,
   TRY_CAST(regexp_extract(url, '(?s)^.*/([0-9]+)/[^/]+\z', 1) AS INTEGER) AS id"""
@@ -112,6 +128,20 @@ SELECT Comm, Trade_Date, Year, Mth_Code, price, price + coalesce((SELECT sum(gap
   WHERE g.Comm = h.Comm AND g.Trade_Date > h.Trade_Date), 0) AS adjusted_price FROM h
 """
 
+COMMODITY_RETURN_CORRELATIONS_SQL = f"""
+WITH s AS ({CONTINUOUS_FUTURES_SERIES_SQL}),
+p AS (SELECT a.Comm AS comm_a, b.Comm AS comm_b, a.Trade_Date, a.price AS pa, b.price AS pb,
+    a.adjusted_price AS xa, b.adjusted_price AS xb
+  FROM s a JOIN s b ON a.Trade_Date = b.Trade_Date AND a.Comm < b.Comm),
+l AS (SELECT *, lag(pa) OVER w AS qa, lag(pb) OVER w AS qb, lag(xa) OVER w AS ya, lag(xb) OVER w AS yb
+  FROM p WINDOW w AS (PARTITION BY comm_a, comm_b ORDER BY Trade_Date)),
+r AS (SELECT comm_a, comm_b, CASE WHEN qa <> 0 AND qb <> 0 THEN (xa - ya) / qa END AS ra,
+    CASE WHEN qa <> 0 AND qb <> 0 THEN (xb - yb) / qb END AS rb FROM l)
+SELECT comm_a, comm_b, count(ra) AS n_returns,
+  CASE WHEN count(ra) >= 20 AND min(ra) < max(ra) AND min(rb) < max(rb) THEN corr(ra, rb) END AS correlation
+FROM r GROUP BY comm_a, comm_b HAVING count(*) >= 2
+"""
+
 OPTION_UNDERLYING_PRICES_SQL = """
 WITH f AS (SELECT Comm, Mth_Code, Year, Trade_Date, Log_Time, avg(CAST(Price AS DOUBLE)) AS price FROM tick_records
   WHERE Contract_Type = 'F' AND isfinite(Price) AND Log_Time IS NOT NULL GROUP BY ALL)

@@ -38,23 +38,29 @@ def arrange_for_table(df: DataFrame, partitions: int | None = None) -> DataFrame
     return ranges.sortWithinPartitions(PARTITION_COLUMN, *load, *SORT_KEY)
 
 
-def sorted_for_table(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def sorted_for_table(df: DataFrame, partitions: int | None = None, origin: str = "") -> DataFrame:
     """Rows with trade_month, arranged for the table (see :func:`arrange_for_table`)."""
-    return arrange_for_table(with_trade_month(df.select(*TICK_COLUMNS)), partitions)
+    return arrange_for_table(with_trade_month(df.select(*TICK_COLUMNS, *_names(origin))), partitions)
+
+
+def _names(origin: str) -> list[str]:
+    return T.StructType.fromDDL(origin).names if origin else []
 
 
 def write_tick_table(
-    df: DataFrame, path: str, mode: str = "append", partitions: int | None = None
+    df: DataFrame, path: str, mode: str = "append", partitions: int | None = None, origin: str = ""
 ) -> None:
     """Append (by default) tick rows to the table at ``path``; nothing is deduplicated.
 
-    With ``mode="overwrite"`` they take the place of all its rows.
+    With ``mode="overwrite"`` they take the place of all its rows.  ``origin`` declares further columns
+    that the table keeps to tell where a row came from, such as ``"source_file string"``; every reader and
+    writer of such a table has to name them.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be append or overwrite, not {mode}")
     spark = df.sparkSession
     old = _folders(spark, path) if mode == "overwrite" and current_version(spark, path) else []
-    publish(spark, path, _write_load(sorted_for_table(df, partitions), path), old)
+    publish(spark, path, _write_load(sorted_for_table(df, partitions, origin), path), old)
 
 
 def _write_load(rows: DataFrame, path: str) -> list[str]:
@@ -96,14 +102,15 @@ def _folders(spark: SparkSession, path: str) -> list[str]:
     return list(version.folders)
 
 
-def _read(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+def _read(spark: SparkSession, path: str, folders: list[str], origin: str = "") -> DataFrame:
+    schema = T.StructType(TABLE_SCHEMA.fields + (T.StructType.fromDDL(origin).fields if origin else []))
     if not folders:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(*(f"{path}/{folder}" for folder in folders))
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{folder}" for folder in folders))
 
 
 def read_tick_table(
-    spark: SparkSession, path: str, start: dt.date | None = None, end: dt.date | None = None
+    spark: SparkSession, path: str, start: dt.date | None = None, end: dt.date | None = None, origin: str = ""
 ) -> DataFrame:
     """The table's rows, optionally only those with start <= Trade_Date <= end.
 
@@ -113,28 +120,48 @@ def read_tick_table(
     low, high = month_of(start) if start else 0, month_of(end) if end else 999912
     windowed = start is not None or end is not None
     folders = [f for f in _folders(spark, path) if not windowed or low <= (_month(f) or -1) <= high]
-    df = _read(spark, path, folders)
+    df = _read(spark, path, folders, origin)
     if start is not None:
         df = df.where(F.col(PARTITION_COLUMN) >= low).where(F.col("Trade_Date") >= F.lit(start))
     if end is not None:
         df = df.where(F.col(PARTITION_COLUMN) <= high).where(F.col("Trade_Date") <= F.lit(end))
-    return df.select(*TABLE_COLUMNS)
+    return df.select(*TABLE_COLUMNS, *_names(origin))
+
+
+def replace_stream_batch(
+    fresh: DataFrame, path: str, replaced: DataFrame, months: list[int], origin: str, stream: str, batch: int
+) -> None:
+    """Put a stream's batch of rows in the place of all rows whose origin is in ``replaced``.
+
+    ``origin`` declares the table's origin columns, and ``replaced`` holds values of them.  Those rows must
+    lie in ``months``, which are written anew without them; the change is published in one step.
+    """
+    spark = fresh.sparkSession
+    folders = _folders(spark, path) if current_version(spark, path) else []
+    old = [folder for folder in folders if _month(folder) in months]
+    names = _names(origin)
+    kept = _read(spark, path, old, origin).join(replaced.select(*names), names, "left_anti")
+    rows = kept.select(*TICK_COLUMNS, *names).unionByName(fresh.select(*TICK_COLUMNS, *names))
+    publish(spark, path, _write_load(sorted_for_table(rows, origin=origin), path), old, stream=(stream, batch))
 
 
-def replace_trade_day(spark: SparkSession, path: str, fresh: DataFrame, day: dt.date) -> None:
+def replace_trade_day(spark: SparkSession, path: str, fresh: DataFrame, day: dt.date, origin: str = "") -> None:
     """Replace the rows of trade day ``day`` with the ``fresh`` rows dated ``day``.
 
     Only the month of ``day`` is written anew, from its other days and the fresh rows, and takes the
     place of the old one in one step.  Without fresh rows the day is gone afterwards.
     """
     old = [folder for folder in _folders(spark, path) if _month(folder) == month_of(day)]
-    current = _read(spark, path, old).select(*TICK_COLUMNS)
+    names = _names(origin)
+    current = _read(spark, path, old, origin).select(*TICK_COLUMNS, *names)
     kept = current.where(F.col("Trade_Date").isNull() | (F.col("Trade_Date") != F.lit(day)))
-    new = fresh.select(*TICK_COLUMNS).where(F.col("Trade_Date") == F.lit(day))
-    publish(spark, path, _write_load(sorted_for_table(kept.unionByName(new)), path), old)
+    new = fresh.select(*TICK_COLUMNS, *names).where(F.col("Trade_Date") == F.lit(day))
+    publish(spark, path, _write_load(sorted_for_table(kept.unionByName(new), origin=origin), path), old)
 
 
-def compact_months(spark: SparkSession, path: str, months: list[int], partitions: int | None = None) -> None:
+def compact_months(
+    spark: SparkSession, path: str, months: list[int], partitions: int | None = None, origin: str = ""
+) -> None:
     """Rewrite the given months into fewer, larger sorted files; their rows are unchanged.
 
     All months are read, sorted and written once and then take the place of the old ones in one step.
@@ -142,7 +169,7 @@ def compact_months(spark: SparkSession, path: str, months: list[int], partitions
     """
     old = [folder for folder in _folders(spark, path) if _month(folder) in months]
     if old:
-        publish(spark, path, _write_load(sorted_for_table(_read(spark, path, old), partitions), path), old)
+        publish(spark, path, _write_load(sorted_for_table(_read(spark, path, old, origin), partitions, origin), path), old)
 
 
 def partition_files(spark: SparkSession, path: str) -> DataFrame:
@@ -173,6 +200,7 @@ __all__ = [
     "compact_months",
     "append_stream_batch",
     "has_stream_batch",
+    "replace_stream_batch",
     "load_folders",
     "partition_files",
     "sorted_for_table",
