@@ -129,3 +129,14 @@ def test_shared_ends_of_long_stretches_without_any():
     a, b = np.arange(2, 4_001, 2), np.concatenate([np.arange(1, 3_000, 2), np.arange(3_000, 4_001, 5)])
     cut_a, cut_b = token_alignment.shared_ends(a, b, np.array([0]), np.array([len(a)]))
     assert a[cut_a].tolist() == b[cut_b].tolist() == sorted({*a.tolist()} & {*b.tolist()})
+
+
+def test_regions_are_stored_one_by_one(spark, monkeypatch):
+    kept, store = [], token_alignment.stored
+    monkeypatch.setattr(token_alignment, "stored", lambda *args, **options: kept.append(store(*args, **options)) or kept[-1])
+    monkeypatch.setattr(token_alignment, "REGION_CHARS", 1)
+    monkeypatch.setattr(token_alignment, "text_blocks", lambda texts, _: (slice(i, i + 1) for i in range(len(texts))))
+    docs = spark.createDataFrame([(i, f"made up {i}") for i in range(6)], "doc_id long, text string").coalesce(1)
+    arguments = {"tokenizer": default_tokenizer(), "pieces": token_alignment.default_pieces()}
+    assert token_alignment.aligned_documents(docs, **arguments).count() == 6
+    assert kept[0].count() == 6 and len(kept[0].inputFiles()) == 6

@@ -280,7 +280,8 @@ def aligned_documents(
             yield _region(number, names, blocks)
 
     source = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
-    regions = stored(map_batches(source, align, REGIONS), "aligned-regions", compression="zstd")
+    # Parquet holds many rows in memory at a time, and a region is a row of tens of megabytes: each gets its own file.
+    regions = stored(map_batches(source, align, REGIONS), "aligned-regions", compression="zstd", maxRecordsPerFile="1")
     linked = regions.select("region", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "pair"))
     linked = linked.select("region", "place", "pair.pairs", "pair.holders")
     n_pieces = SentencePieceProcessor(model_file=pieces).get_piece_size()
