@@ -12,7 +12,7 @@ from tickflow.llm.packing import fill_window, pack_documents, plan_windows, toke
 from tickflow.llm.phrase_repeats import remove_repeated_passages
 from tickflow.llm.quality import fit_quality_model, with_quality_score
 from tickflow.llm.sharding import interleave_by_source
-from tickflow.llm.similar_sets import similar_documents
+from tickflow.llm.similar_sets import Signatures, similar_documents
 from tickflow.llm.suffix_merge import decode_front, front_code, merge_runs, remove_repeated_bytes
 from tickflow.llm.token_store import read_token_files, write_token_files
 from tickflow.llm.tokens import default_tokenizer
@@ -105,6 +105,18 @@ def test_similar_documents(docs, corpus):
     assert all(row.n_shingles == len(sets[row.doc_id]) for row in found if row.doc_id is not None)
 
 
+def test_only_similar_sets_share_signatures():
+    random, signatures = np.random.default_rng(3), Signatures(80)
+    made = lambda n: random.integers(0, 2**63, n, dtype=np.uint64)
+    passage = made(46)
+    met = Counter(s for _ in range(300) for s in set(signatures.of(np.concatenate([passage, made(284)])).tolist()))
+    assert max(met.values()) == 1  # A passage that all have in common brings none of them together.
+    for size in [5, 10, 50, 500] * 50:
+        union = made(size)
+        smaller = signatures.of(union[: size * 4 // 5])
+        assert np.isin(signatures.of(union), smaller).any()
+
+
 def test_packing_and_token_files(spark, docs, corpus, tmp):
     ids = {row[0]: encoded(row[1], 1) for row in corpus}
     packed = pack_documents(docs, tokenizer=default_tokenizer(), end_id=1, capacity=256)

@@ -22,57 +22,43 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(windows(hashes, min(words, len(hashes)))) if len(hashes) else hashes
 
 
-class SizeBands:
-    """Bands of set sizes so wide that two sets of the required similarity lie at most one apart."""
+class Signatures:
+    """Hashes of which two sets of the required similarity have one in common.
+
+    Ordering all elements at random, two sets have the same first element as often as the share of
+    their union that they have in common.  A signature joins the first elements under several
+    orders, so that sets with little in common hardly ever meet, however many share a passage.  There
+    are so many signatures that sets just similar enough miss each other in all of them with a chance
+    of one in 10^12; more similar ones with a smaller one.
+    """
 
     def __init__(self, percent: int):
-        self.percent, self.last = percent, [0]
-
-    def of(self, size: int) -> int:
-        while self.last[-1] < size:
-            low = self.last[-1] + 1
-            self.last.append(max(low, low * 100 // self.percent))
-        return int(np.searchsorted(self.last, size))
-
-    def parts(self, band: int) -> int:
-        """One more than the elements by which two similar sets up to this band can differ."""
-        self.of(self.last[-1] + 1) if band >= len(self.last) else None
-        return (100 - self.percent) * 2 * self.last[band] // (100 + self.percent) + 1
-
-
-def signatures(elements: np.ndarray, bands: SizeBands, partitions: int = 5) -> np.ndarray:
-    """Hashes of which two different sets of the required similarity have one in common.
-
-    The space of elements is cut into more parts than similar sets have differences, so one part at
-    least holds the same elements in both.  A set gives its parts for its own band of sizes and the
-    next.  Where one of few parts is empty, the sets might agree in nothing else, so the elements are
-    cut anew by another hash.  What is left, that similar sets agree in empty parts alone, has a
-    chance below one in a hundred million.
-    """
-    found = []
-    for band in (bands.of(len(elements)), bands.of(len(elements)) + 1):
-        parts = bands.parts(band)
-        cuts = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
-        for partition in range(partitions if parts > 1 else 0):
-            placed = np.sort(mixed(elements + np.uint64(partition))) if partition else elements
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(placed + np.uint64(99)), dtype=np.uint64)])
-            edges = np.concatenate([[0], np.searchsorted(placed, cuts), [len(placed)]])
-            filled = np.flatnonzero(np.diff(edges))
-            label = (band << 40) + (partition << 32) + filled
-            found.append(mixed((sums[edges[1:]] - sums[edges[:-1]])[filled] + mixed(label.astype(np.uint64))))
-            if len(filled) == parts or parts > 16:
-                break
-    return np.concatenate([np.zeros(0, np.uint64), *found])
+        share = min(percent, 99) / 100
+        self.orders = min(8, max(3, int(np.log(0.3) / np.log(share))))
+        self.count = int(np.ceil(np.log(1e-12) / np.log1p(-(share**self.orders))))
+        factors = np.random.default_rng(29).integers(0, 2**63, self.orders * self.count, dtype=np.uint64)
+        self.factors = factors * np.uint64(2) + np.uint64(1)
+
+    def of(self, elements: np.ndarray, at_once: int = 1024) -> np.ndarray:
+        """The signatures of a set that isn't empty."""
+        first = np.full(len(self.factors), 2**64 - 1, np.uint64)
+        for start in range(0, len(elements), at_once):
+            placed = np.multiply.outer(self.factors, elements[start : start + at_once])
+            np.minimum(first, placed.min(axis=1), out=first)
+        found = np.arange(self.count, dtype=np.uint64)
+        for same_order in first.reshape(self.orders, self.count):
+            found = mixed(found + same_order)
+        return found
 
 
 def _describe(words: int, percent: int):
     """Per document: size and digest of its set, and its signatures."""
 
     def describe(batches):
-        bands = SizeBands(percent)
+        signatures = Signatures(percent)
         for batch in batches:
             sets = [shingles(text, words) for text in text_bytes(batch.column(1))]
-            signs = [signatures(elements, bands) if len(elements) else elements for elements in sets]
+            signs = [signatures.of(elements) if len(elements) else elements for elements in sets]
             offsets = np.cumsum([0, *map(len, signs)]).astype(np.int32)
             values = pa.array(np.concatenate([np.zeros(0, np.uint64), *signs]).view(np.int64))
             digests = [hashlib.blake2b(e.tobytes(), digest_size=16).digest() if len(e) else None for e in sets]
