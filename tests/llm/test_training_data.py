@@ -70,6 +70,16 @@ def test_repeats_of_bytes_and_words(docs, corpus):
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
 
 
+def test_kept_texts_are_sent_to_tasks_once(docs, corpus, capsys):
+    found = remove_repeated_bytes(docs, keep=("doc_id", "text"))
+    found.explain()
+    assert "__text" not in capsys.readouterr().out
+    rows = found.collect()
+    assert sorted(((r.doc_id, r.text) for r in rows), key=str) == sorted((row[:2] for row in corpus), key=str)
+    kept = sorted(((r.doc_id, bytes(r.kept)) for r in rows), key=str)
+    assert kept == _without_repeats(corpus, lambda t: (t or "").encode(), 50)
+
+
 def test_passages_that_differ_in_one_word_stay(spark):
     # Made-up numbers whose hashes agree in their low 32 bits.
     one, other = "id0122566", "id0180729"

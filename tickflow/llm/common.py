@@ -63,7 +63,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def text_bytes(column: pa.Array) -> list[bytes]:
+def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 bytes of each text of an Arrow column; a null text is empty."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 

@@ -80,8 +80,8 @@ class Repeats:
 class _Chunk:
     """The documents of one chunk in a fixed order, and the runs of windows that share an anchor."""
 
-    def __init__(self, table: pa.Table, kind: Repeats, buckets: int):
-        ids, texts = id_array(table["__id"].combine_chunks()), text_bytes(table["__text"].combine_chunks())
+    def __init__(self, table: pa.Table, kind: Repeats, buckets: int, text: str):
+        ids, texts = id_array(table["__id"].combine_chunks()), text_bytes(table[text])
         self.order = order = sorted(range(len(ids)), key=lambda i: (ids[i], texts[i]))
         self.ids, self.texts = ids[order], [texts[i] for i in order]
         self.sequences = [kind.symbols(text) for text in self.texts]
@@ -92,7 +92,7 @@ class _Chunk:
             if size >= BLOCK_SYMBOLS or i == len(self.sequences) - 1:
                 parts.append(self._runs(first, i + 1))
                 first, size = i + 1, 0
-        self.buffer = b"".join([sequence.tobytes() for sequence in self.sequences])
+        self.buffer = b"".join(self.sequences)
         self.first = np.cumsum([0, *map(len, self.sequences)])
         joined = [np.concatenate(column) for column in zip(*parts)]
         self.doc, self.start, self.end, self.key = joined
@@ -197,19 +197,22 @@ def without_repeats(
     """
     ship_package(docs.sparkSession)
     keep = [c for c in keep if c not in ("n_symbols", "removed_spans", "kept")]
-    rows = docs.select(*keep, F.col("doc_id").cast("long").alias("__id"), F.col("text").cast("string").alias("__text"))
+    # A text that is kept anyway isn't sent to the tasks a second time.
+    text = "text" if "text" in keep and dict(docs.dtypes).get("text") == "string" else "__text"
+    texts = [] if text == "text" else [F.col("text").cast("string").alias(text)]
+    rows = docs.select(*keep, F.col("doc_id").cast("long").alias("__id"), *texts)
     schema = docs.select(
         *keep, F.lit(0).cast("long").alias("n_symbols"),
         F.array().cast("array<struct<start:bigint,end:bigint>>").alias("removed_spans"),
         F.lit(b"").alias("kept"),
     ).schema
-    total = rows.agg(F.coalesce(F.sum(F.octet_length("__text")), F.lit(0))).first()[0]
+    total = rows.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     chunks = int(max(total // chunk_bytes + 1, min(shuffle_partitions(docs.sparkSession), total // 1_000_000 + 1)))
     buckets = chunks
-    dealt = rows.withColumn("__chunk", F.pmod(F.xxhash64("__id", F.octet_length("__text")), F.lit(chunks)).cast("int"))
+    dealt = rows.withColumn("__chunk", F.pmod(F.xxhash64("__id", F.octet_length(text)), F.lit(chunks)).cast("int"))
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        keys = np.unique(_Chunk(table, kind, buckets).key)
+        keys = np.unique(_Chunk(table, kind, buckets, text).key)
         cuts = np.searchsorted(keys >> _BUCKET, np.arange(buckets + 1))
         chunk = table["__chunk"][0].as_py()
         return _messages(
@@ -229,7 +232,7 @@ def without_repeats(
         return [(m["bucket"], m["data"]) for m in messages.to_pylist() if m["part"] == part]
 
     def send_segments(table: pa.Table, messages: pa.Table) -> pa.Table:
-        chunk = _Chunk(table, kind, buckets)
+        chunk = _Chunk(table, kind, buckets, text)
         rows = []
         for bucket, some in chunk.segments(reported(messages, 0)).items():
             ids = chunk.ids[chunk.doc[[runs[0] for _, runs in some]]]
@@ -245,7 +248,7 @@ def without_repeats(
         )
 
     def put_together(table: pa.Table, messages: pa.Table) -> pa.Table:
-        chunk = _Chunk(table, kind, buckets)
+        chunk = _Chunk(table, kind, buckets, text)
         answers = dict(reported(messages, 1))
         window = kind.window
         change = np.zeros(int(chunk.first[-1]) + 1, np.int32)
@@ -266,12 +269,13 @@ def without_repeats(
             hit = grouped_ranges(begin[rows[~later]], count[rows[~later]])[own]
             np.add.at(change, hit, 1)
             np.add.at(change, hit + window, -1)
-        hits = np.cumsum(change[:-1]) > 0
+        hits = np.cumsum(change, dtype=change.dtype, out=change)[:-1] > 0
+        del change
         covered = [hits[a:b] for a, b in zip(chunk.first[:-1].tolist(), chunk.first[1:].tolist())]
         edges = [np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2) for hit in covered]
         spans = [[{"start": a, "end": b} for a, b in pairs.tolist()] for pairs in edges]
         result = table.select(keep).take(pa.array(chunk.order, pa.int64()))
-        left = [kind.join(text, s, hit) for text, s, hit in zip(chunk.texts, chunk.sequences, covered)]
+        left = [kind.join(whole, s, hit) for whole, s, hit in zip(chunk.texts, chunk.sequences, covered)]
         for name, values, form in (
             ("n_symbols", list(map(len, chunk.sequences)), pa.int64()),
             ("removed_spans", spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),

@@ -162,10 +162,15 @@ def remove_repeated_bytes(
     A null text is empty; a null doc_id comes before all others; rows with equal ids don't remove
     each other's text; an empty table gives no rows.
     """
+
+    def join(text: bytes, symbols: np.ndarray, hit: np.ndarray) -> bytes:
+        if not hit.any():
+            return text
+        return _without_cut_characters(symbols, hit) if whole_characters else symbols[~hit].tobytes()
+
     kind = Repeats(
         window, window // 2 - 1, lambda text: np.frombuffer(text, np.uint8), lambda values: _BYTE_HASHES[values],
-        earlier_windows,
-        lambda text, symbols, hit: _without_cut_characters(symbols, hit) if whole_characters else symbols[~hit].tobytes(),
+        earlier_windows, join,
     )
     return without_repeats(docs, kind, front_code, decode_front, list(keep))
 
